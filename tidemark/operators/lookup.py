@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RECORD_ID = F.get_json_object("event_key", "$.id").cast("bigint")
+
+def record_id():
+    """The id field of the record key, as bigint."""
+    return F.get_json_object("event_key", "$.id").cast("bigint")
 
 
 def find_events(raw: DataFrame, topic: str, id_: int, op: str, path: str, text: str) -> DataFrame:
@@ -17,7 +20,7 @@ def find_events(raw: DataFrame, topic: str, id_: int, op: str, path: str, text:
     """
     df = raw.where((F.col("kafka_topic") == F.lit(topic)) & (F.col("op") == F.lit(op))
                    & ~F.col("is_tombstone"))
-    df = df.where((RECORD_ID == F.lit(id_)) &
+    df = df.where((record_id() == F.lit(id_)) &
                   (F.get_json_object("event_payload", path) == F.lit(text)))
     return df.select("kafka_topic", "kafka_partition", "kafka_offset", "source_lsn", "source_ts",
                      "event_payload")
@@ -26,7 +29,7 @@ def find_events(raw: DataFrame, topic: str, id_: int, op: str, path: str, text:
 def arrived(raw: DataFrame, ops: tuple[str, ...] = ("c", "r")) -> DataFrame:
     """``topic, id`` of every entity row that arrived as one of ``ops``."""
     return (raw.where(~F.col("is_tombstone") & F.col("op").isin(*ops))
-            .select(F.col("kafka_topic").alias("topic"), RECORD_ID.alias("id")))
+            .select(F.col("kafka_topic").alias("topic"), record_id().alias("id")))
 
 
 def missing_events(expected: DataFrame, raw: DataFrame) -> DataFrame:

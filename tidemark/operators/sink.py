@@ -95,3 +95,17 @@ def restart_backlog(raw: DataFrame, positions: DataFrame, group_id: str) -> Data
     j = landed.join(saved, ["kafka_topic", "kafka_partition"], "left")
     return j.select("kafka_topic", "kafka_partition", "landed_offset", "saved_offset",
                     (F.col("landed_offset") - F.col("saved_offset")).alias("replayed"))
+
+
+def replay_problems(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``kafka_topic, kafka_partition, kafka_offset, problem`` after a replay.
+
+    ``changed``: a stored row with no identical row afterwards (all raw columns,
+    NULLs equal); ``repeated``: a coordinate held by more than one row afterwards.
+    """
+    cols = RAW_COLUMNS
+    changed = before.select(*cols).exceptAll(after.select(*cols)) \
+        .select(*COORDINATES, F.lit("changed").alias("problem"))
+    repeated = (after.groupBy(*COORDINATES).count().where(F.col("count") > 1)
+                .select(*COORDINATES, F.lit("repeated").alias("problem")))
+    return changed.unionByName(repeated).distinct()

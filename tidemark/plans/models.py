@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from tidemark.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from tidemark.plans import warehouse as W
 from tidemark.session import shared_dir
-from tidemark.spec import EntitySpec
+from tidemark.spec import (CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SHOP_ENTITIES,
+                           EntitySpec)
 
 
 class Models:
@@ -30,7 +31,8 @@ class Models:
 
     def __init__(self, raw: DataFrame, skew: W.SkewSettings = W.DEFAULT_SKEW,
                  materialize: bool = True, calendar_start: str = DEFAULT_START,
-                 calendar_end: str = DEFAULT_END):
+                 calendar_end: str = DEFAULT_END, target: str | None = None,
+                 write_all: bool = False):
         self.raw = raw
         self.spark = raw.sparkSession
         self.skew = skew
@@ -38,7 +40,11 @@ class Models:
         self.calendar_end = calendar_end
         self._memo: dict[str, DataFrame] = {}
         self._dir = None
-        if materialize:
+        self.write_all = write_all
+        self.written: dict[str, str] = {}
+        if target:
+            self._dir = target.rstrip("/")
+        elif materialize:
             try:
                 self._dir = f"{shared_dir(self.spark)}/tidemark-models-{uuid.uuid4().hex[:12]}"
             except RuntimeError:
@@ -57,43 +63,77 @@ class Models:
                 return df
             path = f"{self._dir}/{name}"
             df.write.mode("errorifexists").parquet(path)
+            self.written[name] = path
             return self.spark.read.parquet(path)
         return self._keep(name, make)
 
     # -- models ------------------------------------------------------------
+    def _layer(self, name: str, build) -> DataFrame:
+        return self._written(name, build) if self.write_all else self._keep(name, build)
+
     def staged(self, spec: EntitySpec) -> DataFrame:
-        return self._keep(f"stg_{spec.name}", lambda: W.staged(self.raw, spec))
+        return self._layer(f"stg_{spec.name}_cdc", lambda: W.staged(self.raw, spec))
 
     def events(self, spec: EntitySpec) -> DataFrame:
-        return self._keep(f"events_{spec.name}", lambda: W.events(self.raw, spec))
+        from tidemark.operators.staging import canonical_events
+        if self.write_all:
+            return self._layer(f"int_{spec.name}_events",
+                               lambda: canonical_events(self.staged(spec), spec))
+        return self._keep(f"int_{spec.name}_events", lambda: W.events(self.raw, spec))
 
     def current(self, spec: EntitySpec) -> DataFrame:
-        return self._keep(f"current_{spec.name}", lambda: W.current(self.raw, spec))
+        from tidemark.operators.latest import latest_state
+        if self.write_all:
+            return self._layer(f"int_{spec.name}_current",
+                               lambda: latest_state(self.events(spec), spec.key))
+        return self._keep(f"int_{spec.name}_current", lambda: W.current(self.raw, spec))
 
     def live(self, spec: EntitySpec) -> DataFrame:
         from pyspark.sql import functions as F
         return self.current(spec).where(~F.col("is_deleted"))
 
     def dim_customers(self) -> DataFrame:
-        return self._written("dim_customers", lambda: W.dim_customers(self.raw, self.skew))
+        return self._written("dim_customers", lambda: W.scd2_dimension(
+            self.events(CUSTOMERS), CUSTOMERS, self.skew))
 
     def dim_products(self) -> DataFrame:
-        return self._written("dim_products", lambda: W.dim_products(self.raw, self.skew))
+        return self._written("dim_products", lambda: W.scd2_dimension(
+            self.events(PRODUCTS), PRODUCTS, self.skew))
 
     def dim_date(self) -> DataFrame:
-        return self._keep("dim_date", lambda: dim_date(self.spark, self.calendar_start,
-                                                       self.calendar_end))
+        return self._layer("dim_date", lambda: dim_date(self.spark, self.calendar_start,
+                                                        self.calendar_end))
 
     def fct_orders(self) -> DataFrame:
         return self._written("fct_orders", lambda: W.fct_orders(
             self.raw, self.skew, dim_cust=self.dim_customers(),
-            calendar_start=self.calendar_start, calendar_end=self.calendar_end))
+            calendar_start=self.calendar_start, calendar_end=self.calendar_end,
+            orders_current=self.current(ORDERS)))
 
     def fct_order_items(self) -> DataFrame:
-        return self._keep("fct_order_items", lambda: W.fct_order_items(
-            self.raw, self.skew, orders_fact=self.fct_orders(), dim_prod=self.dim_products()))
+        return self._layer("fct_order_items", lambda: W.fct_order_items(
+            self.raw, self.skew, orders_fact=self.fct_orders(), dim_prod=self.dim_products(),
+            items_current=self.current(ORDER_ITEMS)))
 
     def fct_payments(self) -> DataFrame:
-        return self._keep("fct_payments", lambda: W.fct_payments(
+        return self._layer("fct_payments", lambda: W.fct_payments(
             self.raw, self.skew, orders_fact=self.fct_orders(), dim_cust=self.dim_customers(),
-            calendar_start=self.calendar_start, calendar_end=self.calendar_end))
+            calendar_start=self.calendar_start, calendar_end=self.calendar_end,
+            payments_current=self.current(PAYMENTS)))
+
+    # Every model of a full refresh, in dependency order.
+    def all_models(self) -> dict[str, DataFrame]:
+        out = {}
+        for spec in SHOP_ENTITIES:
+            out[f"stg_{spec.name}_cdc"] = self.staged(spec)
+        for spec in SHOP_ENTITIES:
+            out[f"int_{spec.name}_events"] = self.events(spec)
+        for spec in SHOP_ENTITIES:
+            out[f"int_{spec.name}_current"] = self.current(spec)
+        out["dim_customers"] = self.dim_customers()
+        out["dim_products"] = self.dim_products()
+        out["dim_date"] = self.dim_date()
+        out["fct_orders"] = self.fct_orders()
+        out["fct_order_items"] = self.fct_order_items()
+        out["fct_payments"] = self.fct_payments()
+        return out

@@ -248,3 +248,15 @@ def diff_to_changes(spark, base):
         d = capture.diff_to_changes(_dump(spark, base, spec), spec, OLD_DUMP, NEW_DUMP)
         out = d if out is None else out.unionByName(d)
     return out
+
+
+# --- full refresh -------------------------------------------------------------
+
+def build_warehouse(spark, base):
+    """Write every model to a new folder under the shared folder, then run the
+    suite (model checks and the source-dump contract); fails on violations."""
+    from tidemark.plans.build import build_warehouse as build
+    from tidemark.session import new_work_dir
+    raw = _raw(spark, base)
+    extra = {"check_source_contract": check_source_contract(spark, base)}
+    return build(raw, new_work_dir(spark, "warehouse"), on_violation="fail", extra_checks=extra)

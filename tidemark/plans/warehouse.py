@@ -71,22 +71,34 @@ def live(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     return current(raw, spec).where(~F.col("is_deleted"))
 
 
+# Surrogate key and creation-time column names of the two type-2 dimensions.
+_DIM_NAMES = {"customers": ("customer_sk", "customer_created_at"),
+              "products": ("product_sk", "product_created_at")}
+
+
+def scd2_dimension(entity_events: DataFrame, spec: EntitySpec,
+                   skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Type-2 dimension of ``spec`` from its canonical events."""
+    sk, created = _DIM_NAMES[spec.name]
+    return scd2(entity_events, spec.key, list(spec.tracked), sk, list(spec.tracked), created,
+                **skew.kwargs())
+
+
 def dim_customers(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    return scd2(events(raw, CUSTOMERS), CUSTOMERS.key, list(CUSTOMERS.tracked), "customer_sk",
-                ["email", "first_name", "last_name"], "customer_created_at", **skew.kwargs())
+    return scd2_dimension(events(raw, CUSTOMERS), CUSTOMERS, skew)
 
 
 def dim_products(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    return scd2(events(raw, PRODUCTS), PRODUCTS.key, list(PRODUCTS.tracked), "product_sk",
-                ["name", "category", "price"], "product_created_at", **skew.kwargs())
+    return scd2_dimension(events(raw, PRODUCTS), PRODUCTS, skew)
 
 
 def fct_orders(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
                dim_cust: DataFrame | None = None,
-               calendar_start: str = DEFAULT_START, calendar_end: str = DEFAULT_END) -> DataFrame:
+               calendar_start: str = DEFAULT_START, calendar_end: str = DEFAULT_END,
+               orders_current: DataFrame | None = None) -> DataFrame:
     """Orders in their latest state with the customer version valid at creation."""
     dim_cust = dim_customers(raw, skew) if dim_cust is None else dim_cust
-    orders = current(raw, ORDERS)
+    orders = current(raw, ORDERS) if orders_current is None else orders_current
     j = point_in_time_join(orders, dim_cust, "customer_id", "customer_id", "created_at",
                            ["customer_sk"], **skew.kwargs())
     j = attach_date_key(j, "created_at", "order_date_sk", calendar_start, calendar_end)
@@ -97,12 +109,13 @@ def fct_orders(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
 
 def fct_order_items(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
                     orders_fact: DataFrame | None = None,
-                    dim_prod: DataFrame | None = None) -> DataFrame:
+                    dim_prod: DataFrame | None = None,
+                    items_current: DataFrame | None = None) -> DataFrame:
     """Items in their latest state, with the order's customer version and the
     product version valid when the order was created."""
     orders_fact = fct_orders(raw, skew) if orders_fact is None else orders_fact
     dim_prod = dim_products(raw, skew) if dim_prod is None else dim_prod
-    items = current(raw, ORDER_ITEMS)
+    items = current(raw, ORDER_ITEMS) if items_current is None else items_current
     fo = orders_fact.select(F.col("order_id").alias("_oid"), "customer_sk", "customer_id",
                             "order_date_sk", "order_created_at")
     j = items.join(fo, items["order_id"] == fo["_oid"], "left").drop("_oid")
@@ -117,12 +130,13 @@ def fct_order_items(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
 def fct_payments(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
                  orders_fact: DataFrame | None = None,
                  dim_cust: DataFrame | None = None,
-                 calendar_start: str = DEFAULT_START, calendar_end: str = DEFAULT_END) -> DataFrame:
+                 calendar_start: str = DEFAULT_START, calendar_end: str = DEFAULT_END,
+                 payments_current: DataFrame | None = None) -> DataFrame:
     """Payments in their latest state, with the order's customer and the customer
     version valid when the payment was created (which may differ from the order's)."""
     dim_cust = dim_customers(raw, skew) if dim_cust is None else dim_cust
     orders_fact = fct_orders(raw, skew, dim_cust=dim_cust) if orders_fact is None else orders_fact
-    pays = current(raw, PAYMENTS)
+    pays = current(raw, PAYMENTS) if payments_current is None else payments_current
     fo = orders_fact.select(F.col("order_id").alias("_oid"), "customer_id")
     j = pays.join(fo, pays["order_id"] == fo["_oid"], "left").drop("_oid")
     j = point_in_time_join(j, dim_cust, "customer_id", "customer_id", "created_at",
