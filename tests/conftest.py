@@ -41,12 +41,22 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_for(folder: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    con = duck_for(sf_dir)
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")

@@ -23,3 +23,18 @@ def test_matches_reference_sql(name, spark, duck, sf_dir):
     only_spark, only_sql = diff(got, expected)
     assert not only_spark and not only_sql, (
         f"{name}: {len(got)} vs {len(expected)} rows\nonly spark: {only_spark}\nonly sql: {only_sql}")
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_matches_reference_sql_on_odd_rows(name, spark, odd_dir):
+    """The same comparison on the small tables with NULLs, repeated rows and keys."""
+    from tests.conftest import duck_for
+    con = duck_for(odd_dir)
+    try:
+        cols, expected = duck_rows(con, reference_sql()[name], JSON_COLUMNS)
+    finally:
+        con.close()
+    got = spark_rows(getattr(queries, name)(spark, odd_dir), JSON_COLUMNS)
+    only_spark, only_sql = diff(got, expected)
+    assert not only_spark and not only_sql, (
+        f"{name}: {len(got)} vs {len(expected)} rows\nonly spark: {only_spark}\nonly sql: {only_sql}")

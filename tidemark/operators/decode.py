@@ -32,10 +32,16 @@ _REASON = "reason"
 
 
 def _with_parsed(records: DataFrame) -> DataFrame:
-    """Add the parsed key and value payloads (VARIANT) to each record."""
+    """Add the parsed key and value payloads (VARIANT) to each record.
+
+    The parse sits in a generator (``inline`` of a one-element array) so that
+    the optimizer cannot copy it into pushed-down filters: every JSON text is
+    parsed exactly once.
+    """
     key_payload = J.get(J.parse(F.col("key").cast("string")), "$.payload")
     value_payload = J.get(J.parse(F.col("value").cast("string")), "$.payload")
-    return records.withColumn("_kp", key_payload).withColumn("_vp", value_payload)
+    parsed = F.inline(F.array(F.struct(key_payload.alias("_kp"), value_payload.alias("_vp"))))
+    return records.select("*", parsed)
 
 
 def _reason() -> Column:
@@ -110,7 +116,9 @@ def decode_keys(records: DataFrame) -> DataFrame:
     or a malformed key are left out.
     """
     kp = J.get(J.parse(F.col("key").cast("string")), "$.payload")
+    parsed = records.select("topic", "partition", "offset", "key",
+                            F.inline(F.array(F.struct(kp.alias("_kp")))))
     ok = (F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
-          & (F.col("key").isNull() | J.is_object(kp)))
-    return (records.withColumn("_kp", kp).where(ok)
-            .select("topic", "partition", "offset", J.to_text(F.col("_kp")).alias("event_key")))
+          & (F.col("key").isNull() | J.is_object(F.col("_kp"))))
+    return parsed.where(ok).select("topic", "partition", "offset",
+                                   J.to_text(F.col("_kp")).alias("event_key"))

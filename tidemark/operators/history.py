@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import collapse_transactions
 from tidemark.operators.sequence import (DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS, NEXT,
-                                         PREV, with_neighbors)
+                                         PREV, Segments)
 
 LOG_ORDER = ["source_lsn", "kafka_offset", "kafka_partition"]
 
@@ -35,22 +35,22 @@ def surrogate_key(key: str, lsn: str = "source_lsn") -> Column:
     return F.md5(F.concat_ws("|", F.col(key).cast("string"), F.col(lsn).cast("string")))
 
 
-def changed_versions(events: DataFrame, key: str, tracked: list[str], **split) -> DataFrame:
+def changed_versions(tagged: DataFrame, segments: Segments, tracked: list[str]) -> DataFrame:
     """Events that open a version: the key's first, and any whose tracked columns
     or ``is_deleted`` differ NULL-safely from the previous event's."""
     compared = [*tracked, "is_deleted"]
-    with_prev = with_neighbors(events, [key], LOG_ORDER, compared, prev=True, **split)
+    with_prev = segments.neighbors(tagged, compared, prev=True)
     changed = F.col(PREV).isNull()
     for c in compared:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"{PREV}.{c}"))
     return with_prev.where(changed).drop(PREV)
 
 
-def validity_intervals(versions: DataFrame, key: str, **split) -> DataFrame:
+def validity_intervals(versions: DataFrame, segments: Segments) -> DataFrame:
     """``valid_from``, ``valid_to`` (next version's start) and ``is_current``."""
     vf = F.when(F.col("op") == F.lit("r"), F.col("created_at")).otherwise(F.col("source_ts"))
-    df = versions.withColumn("valid_from", vf)
-    df = with_neighbors(df, [key], LOG_ORDER, ["valid_from"], prev=False, next_=True, **split)
+    df = segments.neighbors(versions.withColumn("valid_from", vf), ["valid_from"],
+                            prev=False, next_=True)
     return (df.withColumn("valid_to", F.col(f"{NEXT}.valid_from"))
             .withColumn("is_current", F.col("valid_to").isNull())
             .drop(NEXT))
@@ -65,15 +65,18 @@ def scd2(events: DataFrame, key: str, tracked: list[str], sk_name: str,
 
     Output: ``sk_name, key, attributes..., created_name, is_deleted, valid_from,
     valid_to, is_current`` with one row per version; deleted versions stay.
+
+    Both ordered passes (change detection, then the next version's start) run on
+    one segment assignment, so the second pass reuses the first one's
+    partitioning and adds no shuffle of the events.
     """
-    split = dict(hot_threshold=hot_threshold, max_hot_keys=max_hot_keys,
-                 split_hot_keys=split_hot_keys)
     needed = [key, *attributes, "created_at", "op", "is_deleted", "source_ts", "source_tx_id",
               "source_lsn", "kafka_offset", "kafka_partition"]
     needed = list(dict.fromkeys(needed))
     kept = collapse_transactions(events.select(*needed), key)
-    versions = changed_versions(kept, key, tracked, **split)
-    dim = validity_intervals(versions, key, **split)
+    segments = Segments(kept, [key], LOG_ORDER, hot_threshold, max_hot_keys, split_hot_keys)
+    versions = changed_versions(segments.tag(kept), segments, tracked)
+    dim = validity_intervals(versions, segments)
     return dim.select(
         surrogate_key(key).alias(sk_name), key, *attributes,
         F.col("created_at").alias(created_name), "is_deleted", "valid_from", "valid_to",

@@ -69,6 +69,78 @@ def hot_keys(df: DataFrame, keys: Sequence[str], first_order: str,
     return top.select(*keys, F.col("_lo"), segs.alias("_segs"), width.alias("_w"))
 
 
+class Segments:
+    """Segment assignment shared by several neighbour passes over one input.
+
+    ``tag`` adds the segment column once; :meth:`neighbors` can then run any
+    number of times on the tagged rows or on a filtered subset of them, and every
+    pass reuses the (key, segment) partitioning of the first.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                 hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, split_hot_keys: bool = True):
+        self.keys, self.order = list(keys), list(order)
+        self.split = split_hot_keys
+        self.hot = (hot_keys(df, self.keys, self.order[0], hot_threshold, max_hot_keys)
+                    if split_hot_keys else None)
+        self._first_type = dict(df.dtypes)[self.order[0]]
+
+    def _pos(self) -> Column:
+        c = F.col(self.order[0])
+        return F.unix_micros(c) if self._first_type.startswith("timestamp") else c.cast("long")
+
+    def tag(self, df: DataFrame) -> DataFrame:
+        """Add ``_seg`` (0 for ordinary keys) and ``_is_hot``."""
+        if not self.split:
+            return df.withColumn(SEG, F.lit(0).cast("long")).withColumn("_is_hot", F.lit(False))
+        first = self.order[0]
+        tagged = df.join(F.broadcast(self.hot), on=self.keys, how="left")
+        seg = (F.when(F.col("_segs").isNull(), F.lit(0).cast("long"))
+               .when(F.col(first).isNull(), F.col("_segs"))
+               .otherwise(F.floor((self._pos() - F.col("_lo")) / F.col("_w")).cast("long")))
+        return (tagged.withColumn(SEG, seg).withColumn("_is_hot", F.col("_segs").isNotNull())
+                .drop("_lo", "_segs", "_w"))
+
+    def neighbors(self, tagged: DataFrame, values: Sequence[str], prev: bool = True,
+                  next_: bool = False) -> DataFrame:
+        """Add ``_prev``/``_next`` structs of ``values`` to tagged rows."""
+        keys, order, values = self.keys, self.order, list(values)
+        vals = F.struct(*[F.col(v) for v in values])
+        w = Window.partitionBy(*keys, SEG).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+        if not self.split:
+            out = tagged
+            if prev:
+                out = out.withColumn(PREV, F.lag(vals).over(w))
+            if next_:
+                out = out.withColumn(NEXT, F.lead(vals).over(w))
+            return out
+        cols = [c for c in tagged.columns if c not in (PREV, NEXT)]
+        local = tagged.select(*cols)
+        if prev:
+            local = local.withColumn("_prev_local", F.lag(vals).over(w))
+        if next_:
+            local = local.withColumn("_next_local", F.lead(vals).over(w))
+        # Boundary rows of each hot segment, reduced map side, then neighbours across segments.
+        ordv = F.struct(order_struct(order).alias("o"), vals.alias("v"))
+        summary = (local.where(F.col("_is_hot")).groupBy(*keys, SEG)
+                   .agg(F.max(ordv).alias("_last"), F.min(ordv).alias("_first")))
+        sw = Window.partitionBy(*keys).orderBy(SEG)
+        cross = summary.select(
+            *keys, SEG,
+            F.lag(F.col("_last.v")).over(sw).alias("_prev_seg"),
+            F.lead(F.col("_first.v")).over(sw).alias("_next_seg"))
+        joined = local.join(cross, on=[*keys, SEG], how="left")
+        wanted = []
+        if prev:
+            joined = joined.withColumn(PREV, F.coalesce(F.col("_prev_local"), F.col("_prev_seg")))
+            wanted.append(PREV)
+        if next_:
+            joined = joined.withColumn(NEXT, F.coalesce(F.col("_next_local"), F.col("_next_seg")))
+            wanted.append(NEXT)
+        return joined.select(*cols, *wanted)
+
+
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    values: Sequence[str], prev: bool = True, next_: bool = False,
                    hot_threshold: int = DEFAULT_HOT_THRESHOLD,
@@ -79,48 +151,6 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Key columns are compared as SQL groups (NULL keys form one group).
     """
-    keys, order, values = list(keys), list(order), list(values)
-    vals = F.struct(*[F.col(v) for v in values])
-    wanted = ([PREV] if prev else []) + ([NEXT] if next_ else [])
-
-    if not split_hot_keys:
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-        out = df
-        if prev:
-            out = out.withColumn(PREV, F.lag(vals).over(w))
-        if next_:
-            out = out.withColumn(NEXT, F.lead(vals).over(w))
-        return out
-
-    first = order[0]
-    hot = hot_keys(df, keys, first, hot_threshold, max_hot_keys)
-    tagged = df.join(F.broadcast(hot), on=keys, how="left")
-    seg = (F.when(F.col("_segs").isNull(), F.lit(0).cast("long"))
-           .when(F.col(first).isNull(), F.col("_segs"))
-           .otherwise(F.floor((_position(df, first) - F.col("_lo")) / F.col("_w")).cast("long")))
-    tagged = tagged.withColumn(SEG, seg).withColumn("_is_hot", F.col("_segs").isNotNull()) \
-        .drop("_lo", "_segs", "_w")
-
-    w = Window.partitionBy(*keys, SEG).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    local = tagged
-    if prev:
-        local = local.withColumn("_prev_local", F.lag(vals).over(w))
-    if next_:
-        local = local.withColumn("_next_local", F.lead(vals).over(w))
-
-    # Boundary rows of each hot segment, reduced map side, then neighbours across segments.
-    ordv = F.struct(order_struct(order).alias("o"), vals.alias("v"))
-    summary = (local.where(F.col("_is_hot")).groupBy(*keys, SEG)
-               .agg(F.max(ordv).alias("_last"), F.min(ordv).alias("_first")))
-    sw = Window.partitionBy(*keys).orderBy(SEG)
-    cross = summary.select(
-        *keys, SEG,
-        F.lag(F.col("_last.v")).over(sw).alias("_prev_seg"),
-        F.lead(F.col("_first.v")).over(sw).alias("_next_seg"),
-    )
-    joined = local.join(cross, on=[*keys, SEG], how="left")
-    if prev:
-        joined = joined.withColumn(PREV, F.coalesce(F.col("_prev_local"), F.col("_prev_seg")))
-    if next_:
-        joined = joined.withColumn(NEXT, F.coalesce(F.col("_next_local"), F.col("_next_seg")))
-    return joined.select(*df.columns, *wanted)
+    segs = Segments(df, keys, order, hot_threshold, max_hot_keys, split_hot_keys)
+    out = segs.neighbors(segs.tag(df), values, prev, next_)
+    return out.drop(SEG, "_is_hot")
