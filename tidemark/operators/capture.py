@@ -100,7 +100,7 @@ def to_records(changes: DataFrame, spec: EntitySpec, partitions: int = 4,
     value = F.concat(
         F.lit('{"schema":null,"payload":{"before":'), F.coalesce(F.col("before"), F.lit("null")),
         F.lit(',"after":'), F.coalesce(F.col("after"), F.lit("null")), F.lit(","),
-        F.expr("substr(_body, 2)"))
+        F.expr("substr(_body, 2)"), F.lit("}"))
     tomb = F.col("is_tombstone") if "is_tombstone" in changes.columns else F.lit(False)
     return (changes.withColumn("_body", body_json)
             .select(F.col("topic"), F.pmod(F.col("id"), F.lit(partitions)).cast("int").alias("partition"),
