@@ -94,10 +94,8 @@ def check_last_payment(m: Models) -> DataFrame:
 
 
 def check_paid_in_full(m: Models) -> DataFrame:
-    orders = m.live(ORDERS)
-    paid = marts.paid_amounts(orders, m.live(PAYMENTS))
-    j = orders.select("order_id", "total_amount").join(paid, "order_id", "inner")
-    return j.where(F.col("paid_amount") != F.col("total_amount")) \
+    paid = marts.paid_amounts(m.live(ORDERS), m.live(PAYMENTS), keep=("total_amount",))
+    return paid.where(F.col("paid_amount") != F.col("total_amount")) \
         .select("order_id", "total_amount", "paid_amount")
 
 

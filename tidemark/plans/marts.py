@@ -109,12 +109,18 @@ def order_totals(live_items: DataFrame) -> DataFrame:
     return live_items.groupBy("order_id").agg(F.sum(amount).cast(MONEY).alias("items_total"))
 
 
-def paid_amounts(live_orders: DataFrame, live_payments: DataFrame) -> DataFrame:
-    """Per live order, the sum of its successful payments (0.00 when none)."""
+def paid_amounts(live_orders: DataFrame, live_payments: DataFrame,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per live order, the sum of its successful payments (0.00 when none).
+
+    ``keep`` carries more order columns along, so callers need not join back on
+    the order id (which would lose orders whose id is NULL).
+    """
     paid = (live_payments.where(F.col("status") == F.lit("successful"))
             .groupBy(F.col("order_id").alias("_oid")).agg(F.sum("amount").alias("_paid")))
-    j = live_orders.select("order_id").join(paid, F.col("order_id") == F.col("_oid"), "left")
-    return j.select("order_id", F.coalesce(F.col("_paid"), F.lit(0)).cast(MONEY).alias("paid_amount"))
+    j = live_orders.select("order_id", *keep).join(paid, F.col("order_id") == F.col("_oid"), "left")
+    return j.select("order_id", *keep,
+                    F.coalesce(F.col("_paid"), F.lit(0)).cast(MONEY).alias("paid_amount"))
 
 
 def order_child_counts(live_orders: DataFrame, live_items: DataFrame,
