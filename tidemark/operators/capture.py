@@ -105,4 +105,20 @@ def to_records(changes: DataFrame, spec: EntitySpec, partitions: int = 4,
     return (changes.withColumn("_body", body_json)
             .select(F.col("topic"), F.pmod(F.col("id"), F.lit(partitions)).cast("int").alias("partition"),
                     F.encode(key, "UTF-8").alias("key"),
-                    F.when(~tomb, F.encode(value, "UTF-8")).alias("value")))
+                    F.when(~tomb, F.encode(value, "UTF-8")).alias("value"),
+                    F.col("id"), tomb.alias("_tomb")))
+
+
+def with_offsets(records: DataFrame, offset: Column) -> DataFrame:
+    """Attach broker-style coordinates: ``offset`` must be unique and increasing
+    within each partition (gaps are allowed, as after log compaction)."""
+    return records.withColumn("offset", offset.cast("bigint")) \
+        .withColumn("timestamp", F.current_timestamp()) \
+        .select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
+def write_records(records: DataFrame, path: str) -> str:
+    """Write wire records (``topic, partition, offset, key, value, timestamp``) as
+    a Parquet record table that the ingest stream reads."""
+    records.write.mode("errorifexists").parquet(path)
+    return path

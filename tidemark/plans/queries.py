@@ -17,7 +17,7 @@ from tidemark.plans import marts as M
 from tidemark.plans import warehouse as W
 from tidemark.plans.models import Models
 from tidemark.plans.source_contract import check_source_contract as _source_contract
-from tidemark.session import apply_required_conf
+from tidemark.session import apply_required_conf, new_work_dir
 from tidemark.sources import read_positions, read_raw, read_records, read_table
 from tidemark.spec import (CUSTOMERS, INGEST_GROUP, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS,
                            SHOP_ENTITIES)
@@ -28,6 +28,7 @@ NEW_DUMP = "2026-07-01"
 # Log position and instant stamped on records derived from a dump.
 SNAPSHOT_LSN = 0
 SNAPSHOT_TS = "2026-07-01 00:00:00"
+DIFF_LSN = 1
 
 
 def _raw(spark: SparkSession, base: str, *specs) -> DataFrame:
@@ -231,22 +232,45 @@ def missing_events(spark, base):
     return lookup.missing_events(expected, raw)
 
 
+def _record_table(spark, name: str) -> str | None:
+    try:
+        return f"{new_work_dir(spark, 'records')}/{name}"
+    except RuntimeError:
+        return None
+
+
 def snapshot_to_changes(spark, base):
+    """Snapshot reads of the newer dump; the wire records (one per row, offset =
+    id) are written to a record table under the shared folder."""
     apply_required_conf(spark)
-    out = None
+    out, recs = None, None
     for spec in SHOP_ENTITIES:
         s = capture.snapshot_to_changes(_dump(spark, base, spec), spec, NEW_DUMP, SNAPSHOT_LSN,
                                         SNAPSHOT_TS)
+        r = capture.to_records(s, spec, snapshot=True)
         out = s if out is None else out.unionByName(s)
+        recs = r if recs is None else recs.unionByName(r)
+    path = _record_table(spark, "snapshot")
+    if path:
+        capture.write_records(capture.with_offsets(recs, F.col("id")), path)
     return out
 
 
 def diff_to_changes(spark, base):
+    """Changes between the two dumps; the wire records are written to a record
+    table (offset = 2 * id, plus one for a delete's tombstone, which so follows it)."""
     apply_required_conf(spark)
-    out = None
+    out, recs = None, None
     for spec in SHOP_ENTITIES:
         d = capture.diff_to_changes(_dump(spark, base, spec), spec, OLD_DUMP, NEW_DUMP)
+        r = capture.to_records(d, spec, lsn=F.lit(DIFF_LSN).cast("bigint"),
+                               ts=F.lit(NEW_DUMP).cast("timestamp"))
         out = d if out is None else out.unionByName(d)
+        recs = r if recs is None else recs.unionByName(r)
+    path = _record_table(spark, "diff")
+    if path:
+        offset = F.col("id") * 2 + F.col("_tomb").cast("long")
+        capture.write_records(capture.with_offsets(recs, offset), path)
     return out
 
 
