@@ -9,6 +9,9 @@ back. Reading back a written table cuts the lineage, so a lost executor costs
 one stage instead of the whole history, and later plans start from a plain
 Parquet scan with column pruning.
 
+With ``write_all`` every model is written (a full refresh, below ``target`` when
+given) and each layer reads the written tables of the one before.
+
 Without a shared folder (``spark.checkpoint.dir`` unset) nothing is written and
 the models stay lazy; results are the same.
 """

@@ -24,13 +24,25 @@ REQUIRED_CONF = {
 }
 
 
+# Starting points for large inputs; a cluster's own settings take precedence.
+# Adaptive execution sizes shuffle partitions from these targets at run time, so
+# the static partition count only needs to be large enough for the biggest stage.
+SCALE_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def get_session(app_name: str = "tidemark", master: str | None = None,
                 conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the warehouse settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**REQUIRED_CONF, **(conf or {})}.items():
+    for k, v in {**SCALE_CONF, **REQUIRED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     apply_required_conf(spark)
