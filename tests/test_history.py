@@ -151,6 +151,11 @@ def test_calendar_size_and_iso_parts(spark):
     assert (b["year"], b["week"], b["day_of_week"], b["month_name"]) == (2024, 1, 1, "December")
 
 
+def test_calendar_has_no_gaps(spark):
+    from tidemark.plans.checks import calendar_check
+    assert calendar_check(spark).count() == 0
+
+
 def test_reversed_calendar_bounds_are_rejected(spark):
     with pytest.raises(ValueError):
         dim_date(spark, "2021-01-02", "2021-01-01")

@@ -47,10 +47,6 @@ class SkewSettings:
 DEFAULT_SKEW = SkewSettings()
 
 
-def raw_for(raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    return raw.where(F.col("kafka_topic") == F.lit(spec.topic))
-
-
 def staged(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     """``stg_<entity>_cdc``: one typed row per raw record of the entity's topic."""
     return stage(raw, spec)
