@@ -284,3 +284,15 @@ def build_warehouse(spark, base):
     raw = _raw(spark, base)
     extra = {"check_source_contract": check_source_contract(spark, base)}
     return build(raw, new_work_dir(spark, "warehouse"), on_violation="fail", extra_checks=extra)
+
+
+# --- monitoring -----------------------------------------------------------------
+
+def changes_per_topic_day(spark, base):
+    from tidemark.plans.monitoring import changes_per_topic_day as per_day
+    return per_day(_raw(spark, base))
+
+
+def capture_lag(spark, base):
+    from tidemark.plans.monitoring import capture_lag as lag
+    return lag(_raw(spark, base))
