@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.joins import star_join
 from tidemark.operators.latest import top_one
 from tidemark.spec import MONEY
 
@@ -54,46 +55,40 @@ def customer_version_changes(dim_customers: DataFrame) -> DataFrame:
 
 def order_customer_as_of(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Orders with the customer's attributes of the version they point to."""
-    d = dim_customers.select(F.col("customer_sk").alias("_sk"), "customer_id", "email",
-                             "first_name", "last_name", "valid_from")
     o = fct_orders.select("order_id", "customer_sk", "status", "total_amount",
                           "order_created_at", "is_deleted")
-    return o.join(d, o["customer_sk"] == d["_sk"], "inner").select(
+    return star_join(o, dim_customers, "customer_sk",
+                     ["customer_id", "email", "first_name", "last_name", "valid_from"]).select(
         "order_id", "customer_sk", "status", "total_amount", "order_created_at", "is_deleted",
         "customer_id", "email", "first_name", "last_name", "valid_from")
 
 
 def order_item_product_as_of(fct_items: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Items with the product's name, category and catalogue price of their version."""
-    d = dim_products.select(F.col("product_sk").alias("_sk"), F.col("product_id").alias("_pid"),
-                            "name", "category", "price")
     i = fct_items.select("order_item_id", "product_sk", "order_id", "quantity", "unit_price",
                          "line_amount", "is_deleted")
-    return i.join(d, i["product_sk"] == d["_sk"], "inner").select(
+    return star_join(i, dim_products, "product_sk",
+                     ["product_id", "name", "category", "price"]).select(
         "order_item_id", "product_sk", "order_id", "quantity", "unit_price", "line_amount",
-        "is_deleted", F.col("_pid").alias("product_id"), "name", "category", "price")
+        "is_deleted", "product_id", "name", "category", "price")
 
 
 def payment_customer_as_of(fct_payments: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Payments with the customer's names of the version valid at payment time."""
-    d = dim_customers.select(F.col("customer_sk").alias("_sk"), F.col("customer_id").alias("_cid"),
-                             "first_name", "last_name")
     p = fct_payments.select("payment_id", "customer_sk", "order_id", "status", "amount",
                             "successful_amount", "payment_created_at", "is_deleted")
-    return p.join(d, p["customer_sk"] == d["_sk"], "inner").select(
+    return star_join(p, dim_customers, "customer_sk",
+                     ["customer_id", "first_name", "last_name"]).select(
         "payment_id", "customer_sk", "order_id", "status", "amount", "successful_amount",
-        "payment_created_at", "is_deleted", F.col("_cid").alias("customer_id"),
-        "first_name", "last_name")
+        "payment_created_at", "is_deleted", "customer_id", "first_name", "last_name")
 
 
 def revenue_by_month_customer_as_of(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Revenue and order count per calendar month and per customer name as it was
     when each order was placed (non-deleted orders with a customer version)."""
-    d = dim_customers.select(F.col("customer_sk").alias("_sk"), "customer_id", "first_name",
-                             "last_name")
     o = fct_orders.where(~F.col("is_deleted")).select("customer_sk", "total_amount",
                                                       "order_created_at")
-    j = o.join(d, o["customer_sk"] == d["_sk"], "inner")
+    j = star_join(o, dim_customers, "customer_sk", ["customer_id", "first_name", "last_name"])
     return (j.groupBy(F.year("order_created_at").alias("year"),
                       F.month("order_created_at").alias("month"),
                       "customer_id", "first_name", "last_name")

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tidemark.operators.asof import point_in_time_join
 from tidemark.operators.calendar import DEFAULT_END, DEFAULT_START, attach_date_key
 from tidemark.operators.history import scd2
+from tidemark.operators.joins import inherit_from_parent
 from tidemark.operators.latest import latest_state
 from tidemark.operators.sequence import DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS
 from tidemark.operators.staging import canonical_events, stage
@@ -112,9 +113,8 @@ def fct_order_items(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
     orders_fact = fct_orders(raw, skew) if orders_fact is None else orders_fact
     dim_prod = dim_products(raw, skew) if dim_prod is None else dim_prod
     items = current(raw, ORDER_ITEMS) if items_current is None else items_current
-    fo = orders_fact.select(F.col("order_id").alias("_oid"), "customer_sk", "customer_id",
-                            "order_date_sk", "order_created_at")
-    j = items.join(fo, items["order_id"] == fo["_oid"], "left").drop("_oid")
+    j = inherit_from_parent(items, orders_fact, "order_id", "order_id",
+                            ["customer_sk", "customer_id", "order_date_sk", "order_created_at"])
     j = point_in_time_join(j, dim_prod, "product_id", "product_id", "order_created_at",
                            ["product_sk"], **skew.kwargs())
     line = (F.col("quantity") * F.col("unit_price")).cast(T.DecimalType(23, 2))
@@ -133,8 +133,7 @@ def fct_payments(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
     dim_cust = dim_customers(raw, skew) if dim_cust is None else dim_cust
     orders_fact = fct_orders(raw, skew, dim_cust=dim_cust) if orders_fact is None else orders_fact
     pays = current(raw, PAYMENTS) if payments_current is None else payments_current
-    fo = orders_fact.select(F.col("order_id").alias("_oid"), "customer_id")
-    j = pays.join(fo, pays["order_id"] == fo["_oid"], "left").drop("_oid")
+    j = inherit_from_parent(pays, orders_fact, "order_id", "order_id", ["customer_id"])
     j = point_in_time_join(j, dim_cust, "customer_id", "customer_id", "created_at",
                            ["customer_sk"], **skew.kwargs())
     j = attach_date_key(j, "created_at", "payment_date_sk", calendar_start, calendar_end)
