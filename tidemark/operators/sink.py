@@ -25,17 +25,20 @@ def first_per_coordinate(decoded: DataFrame) -> DataFrame:
         *COORDINATES, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def offset_window(batch: DataFrame) -> list[tuple[str, int, int]]:
+def offset_window(batch: DataFrame, topic: str = "kafka_topic",
+                  offset: str = "kafka_offset") -> list[tuple[str, int, int]]:
     """``(topic, lowest offset, highest offset)`` per topic of a batch.
 
+    The window only narrows the duplicate probe, so it may be computed over the
+    undecoded records (a superset of the valid ones) without parsing any JSON.
     Collected to the driver: one row per topic, a number fixed by the source
     schema, not by the data volume.
     """
-    rows = (batch.where(F.col("kafka_topic").isNotNull())
-            .groupBy("kafka_topic")
-            .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+    rows = (batch.where(F.col(topic).isNotNull() & F.col(offset).isNotNull())
+            .groupBy(F.col(topic).alias("t"))
+            .agg(F.min(offset).alias("lo"), F.max(offset).alias("hi"))
             .collect())
-    return [(r["kafka_topic"], r["lo"], r["hi"]) for r in rows]
+    return [(r["t"], r["lo"], r["hi"]) for r in rows]
 
 
 def stored_coordinates(raw: DataFrame, window: list[tuple[str, int, int]]) -> DataFrame:

@@ -203,11 +203,15 @@ def invalid_changes(spark, base): return decode.invalid_changes(_records(spark,
 
 
 def append_raw(spark, base):
-    return sink.append_raw(decode.decode_changes(_records(spark, base)), _raw(spark, base))
+    records = _records(spark, base)
+    window = sink.offset_window(records, "topic", "offset")
+    return sink.append_raw(decode.decode_changes(records), _raw(spark, base), window)
 
 
 def ingest_outcomes(spark, base):
-    return sink.ingest_outcomes(decode.decode_changes(_records(spark, base)), _raw(spark, base))
+    records = _records(spark, base)
+    window = sink.offset_window(records, "topic", "offset")
+    return sink.ingest_outcomes(decode.decode_changes(records), _raw(spark, base), window)
 
 
 def ingest_progress(spark, base): return sink.ingest_progress(_raw(spark, base))

@@ -135,7 +135,7 @@ def ingest_batch(batch: DataFrame, epoch_id: int, paths: IngestPaths, group_id:
         rejected.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={epoch_id}")
 
         decoded = decode_classified(classified)
-        window = offset_window(decoded)
+        window = offset_window(batch, "topic", "offset")
         if window:
             stored = read_raw_log(spark, paths.raw) if _has_data(spark, paths.raw) else \
                 spark.createDataFrame([], RAW_SCHEMA)
