@@ -1,8 +1,8 @@
 """Full refresh of the warehouse and its quality gate.
 
 ``build_warehouse`` writes every layer in dependency order (staging, events,
-current state, dimensions, calendar, facts), each written table being read back
-by the next layer, so no layer is computed twice and a lost executor costs one
+current state, dimensions, calendar, facts), the tables of one layer by
+concurrent jobs, each written table being read back by the next layer, so no layer is computed twice and a lost executor costs one
 layer's stage rather than the whole lineage. It then runs the check suite over
 the written tables and, by default, fails when any check finds violations.
 
@@ -73,7 +73,8 @@ def gate(report: DataFrame) -> list[tuple[str, int]]:
 
 
 def build_warehouse(raw: DataFrame, target: str, on_violation: str = "fail",
-                    extra_checks: dict[str, DataFrame] | None = None) -> DataFrame:
+                    extra_checks: dict[str, DataFrame] | None = None,
+                    parallelism: int = 4) -> DataFrame:
     """Write every model below ``target`` and run the suite.
 
     Returns ``layer, table, rows, path`` for the written tables followed by one
@@ -84,7 +85,7 @@ def build_warehouse(raw: DataFrame, target: str, on_violation: str = "fail",
     if on_violation not in ("fail", "report"):
         raise ValueError("on_violation must be 'fail' or 'report'")
     m = Models(raw, target=target, write_all=True)
-    models = m.all_models()
+    models = m.all_models(parallelism)
     spark = raw.sparkSession
     written = [(_layer(name), name, spark.read.parquet(path).count(), path)
                for name, path in m.written.items() if name in models]

@@ -18,7 +18,10 @@ the models stay lazy; results are the same.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -42,6 +45,7 @@ class Models:
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self._memo: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
         self._dir = None
         self.write_all = write_all
         self.written: dict[str, str] = {}
@@ -55,9 +59,12 @@ class Models:
 
     # -- helpers -----------------------------------------------------------
     def _keep(self, name: str, build) -> DataFrame:
-        if name not in self._memo:
-            self._memo[name] = build()
-        return self._memo[name]
+        with self._lock:
+            if name in self._memo:
+                return self._memo[name]
+        df = build()
+        with self._lock:
+            return self._memo.setdefault(name, df)
 
     def _written(self, name: str, build) -> DataFrame:
         def make():
@@ -124,19 +131,23 @@ class Models:
             calendar_start=self.calendar_start, calendar_end=self.calendar_end,
             payments_current=self.current(PAYMENTS)))
 
-    # Every model of a full refresh, in dependency order.
-    def all_models(self) -> dict[str, DataFrame]:
-        out = {}
-        for spec in SHOP_ENTITIES:
-            out[f"stg_{spec.name}_cdc"] = self.staged(spec)
-        for spec in SHOP_ENTITIES:
-            out[f"int_{spec.name}_events"] = self.events(spec)
-        for spec in SHOP_ENTITIES:
-            out[f"int_{spec.name}_current"] = self.current(spec)
-        out["dim_customers"] = self.dim_customers()
-        out["dim_products"] = self.dim_products()
-        out["dim_date"] = self.dim_date()
-        out["fct_orders"] = self.fct_orders()
-        out["fct_order_items"] = self.fct_order_items()
-        out["fct_payments"] = self.fct_payments()
+    def layers(self) -> list[dict[str, Callable[[], DataFrame]]]:
+        """Every model of a full refresh, grouped so that a layer only reads
+        models of earlier layers."""
+        stg = {f"stg_{s.name}_cdc": (lambda s=s: self.staged(s)) for s in SHOP_ENTITIES}
+        ev = {f"int_{s.name}_events": (lambda s=s: self.events(s)) for s in SHOP_ENTITIES}
+        cur = {f"int_{s.name}_current": (lambda s=s: self.current(s)) for s in SHOP_ENTITIES}
+        cur.update(dim_customers=self.dim_customers, dim_products=self.dim_products,
+                   dim_date=self.dim_date)
+        return [stg, ev, cur, {"fct_orders": self.fct_orders},
+                {"fct_order_items": self.fct_order_items, "fct_payments": self.fct_payments}]
+
+    def all_models(self, parallelism: int = 4) -> dict[str, DataFrame]:
+        """Build every model, layer by layer; the models of one layer are built
+        (and, with ``write_all``, written) by ``parallelism`` concurrent jobs."""
+        out: dict[str, DataFrame] = {}
+        for layer in self.layers():
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                built = dict(zip(layer, pool.map(lambda build: build(), layer.values())))
+            out.update(built)
         return out
