@@ -9,10 +9,11 @@ Written as an equi-join on the key plus a range filter, a key with many versions
 compares each of its facts with each of its versions, all in one task. For hot
 keys (more than ``hot_threshold`` versions; at most ``max_hot_keys`` of them, the
 largest first, so the broadcast list has a proven bound) the time axis between the
-key's first version and its last fact or version is cut into buckets of about
-``hot_threshold`` versions each. Each fact falls in one bucket; each version is
-copied to every bucket its interval touches (empty, inverted or NULL-start
-intervals can never match and are left out). The join then runs on
+key's first and last version boundary is cut into buckets of about
+``hot_threshold`` versions each. Each fact falls in one bucket (clamped to the
+first or last); each version is copied to every bucket its interval touches, an
+open-ended one up to the last bucket (empty, inverted or NULL-start intervals can
+never match and are left out). The join then runs on
 (key, bucket): exact, and no task sees more than a bucket's versions per fact.
 Ordinary keys keep bucket 0, which is the plain equi-join.
 """
@@ -58,14 +59,14 @@ def point_in_time_join(facts: DataFrame, dims: DataFrame, fact_key: str, dim_key
                   F.max("_vf").alias("_hi_vf"), F.max("_vt").alias("_hi_vt"))
              .where(F.col("_n") > F.lit(hot_threshold))
              .orderBy(F.col("_n").desc()).limit(max_hot_keys))
-    hot = F.broadcast(stats)
-    fact_hi = (facts.join(hot, F.col(fact_key) == F.col("_dk"), "left_semi")
-               .groupBy(F.col(fact_key).alias("_dk")).agg(F.max(ts).alias("_hi_f")))
-    spec = (stats.join(fact_hi, "_dk", "left")
-            .select("_dk",
-                    _micros(F.col("_lo")).alias("_lo_us"),
-                    F.ceil(F.col("_n") / F.lit(hot_threshold)).cast("long").alias("_segs"),
-                    _micros(F.greatest("_hi_vf", "_hi_vt", "_hi_f")).alias("_hi_us")))
+    # The buckets span the key's version boundaries only. Facts outside that span
+    # are clamped into the first or last bucket; the last one holds every
+    # open-ended version, so clamping never loses a match and the facts need no
+    # extra pass to find their own time range.
+    spec = stats.select(
+        "_dk", _micros(F.col("_lo")).alias("_lo_us"),
+        F.ceil(F.col("_n") / F.lit(hot_threshold)).cast("long").alias("_segs"),
+        _micros(F.greatest("_hi_vf", "_hi_vt")).alias("_hi_us"))
     spec = spec.withColumn(
         "_w", F.greatest(F.lit(1).cast("long"),
                          ((F.col("_hi_us") - F.col("_lo_us")) / F.col("_segs")).cast("long")
