@@ -102,13 +102,21 @@ class Models:
         from pyspark.sql import functions as F
         return self.current(spec).where(~F.col("is_deleted"))
 
+    def _store(self, name: str) -> Callable[[DataFrame], DataFrame] | None:
+        """A function writing an intermediate result once and reading it back."""
+        if self._dir is None:
+            return None
+        return lambda df: self._written(name, lambda: df)
+
     def dim_customers(self) -> DataFrame:
         return self._written("dim_customers", lambda: W.scd2_dimension(
-            self.events(CUSTOMERS), CUSTOMERS, self.skew))
+            self.events(CUSTOMERS), CUSTOMERS, self.skew,
+            materialize=self._store("_customer_changes_per_tx")))
 
     def dim_products(self) -> DataFrame:
         return self._written("dim_products", lambda: W.scd2_dimension(
-            self.events(PRODUCTS), PRODUCTS, self.skew))
+            self.events(PRODUCTS), PRODUCTS, self.skew,
+            materialize=self._store("_product_changes_per_tx")))
 
     def dim_date(self) -> DataFrame:
         return self._layer("dim_date", lambda: dim_date(self.spark, self.calendar_start,

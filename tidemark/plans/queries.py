@@ -69,8 +69,8 @@ def _models(spark, base, *specs) -> Models:
     return Models(_raw(spark, base, *specs))
 
 
-def dim_customers(spark, base): return W.dim_customers(_raw(spark, base, CUSTOMERS))
-def dim_products(spark, base): return W.dim_products(_raw(spark, base, PRODUCTS))
+def dim_customers(spark, base): return _models(spark, base, CUSTOMERS).dim_customers()
+def dim_products(spark, base): return _models(spark, base, PRODUCTS).dim_products()
 def fct_orders(spark, base): return _models(spark, base, CUSTOMERS, ORDERS).fct_orders()
 
 
@@ -85,11 +85,11 @@ def fct_payments(spark, base):
 # --- reports over the marts ---------------------------------------------------
 
 def active_customer_versions(spark, base):
-    return M.active_customer_versions(W.dim_customers(_raw(spark, base, CUSTOMERS)))
+    return M.active_customer_versions(_models(spark, base, CUSTOMERS).dim_customers())
 
 
 def active_product_versions(spark, base):
-    return M.active_product_versions(W.dim_products(_raw(spark, base, PRODUCTS)))
+    return M.active_product_versions(_models(spark, base, PRODUCTS).dim_products())
 
 
 def customer_version_changes(spark, base):

@@ -74,11 +74,11 @@ _DIM_NAMES = {"customers": ("customer_sk", "customer_created_at"),
 
 
 def scd2_dimension(entity_events: DataFrame, spec: EntitySpec,
-                   skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+                   skew: SkewSettings = DEFAULT_SKEW, materialize=None) -> DataFrame:
     """Type-2 dimension of ``spec`` from its canonical events."""
     sk, created = _DIM_NAMES[spec.name]
     return scd2(entity_events, spec.key, list(spec.tracked), sk, list(spec.tracked), created,
-                **skew.kwargs())
+                materialize=materialize, **skew.kwargs())
 
 
 def dim_customers(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
