@@ -109,3 +109,13 @@ def test_resume_skips_records_below_saved_positions(spark):
     write_records(spark, records, "part-a", [rec(0, "a"), rec(1, "b"), rec(2, "c"), rec(3, "d")])
     out = run_ingest(file_records(spark, f"{records}/*"), paths, group_id="g", resume=True)
     assert {c[2] for c in coordinates(out)} == {2, 3}
+
+
+def test_kafka_starting_offsets_from_saved_positions(spark):
+    from tidemark.streaming.ingest import kafka_starting_offsets
+    positions = spark.createDataFrame(
+        [("g", TOPIC, 0, 5, NOW), ("g", TOPIC, 0, 9, NOW), ("g", TOPIC, 1, 3, NOW),
+         ("other", TOPIC, 2, 7, NOW)],
+        "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp")
+    spec = json.loads(kafka_starting_offsets(positions, "g", [TOPIC, "shopdb.public.orders"]))
+    assert spec == {TOPIC: {"0": 9, "1": 3}, "shopdb.public.orders": {"0": -2}}
