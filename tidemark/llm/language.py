@@ -26,7 +26,8 @@ class Settings:
     excerpts: int = 400          # labelled texts per language behind a dictionary
     excerpt_chars: int = 300     # taken from each, at a place that depends on its id
     block_bytes: int = 4096      # texts are compressed in blocks, so that all of a long one counts
-    level: int = 3
+    short_bytes: int = 2000      # shorter texts are compressed thrice over, since a few words
+                                 # alone would be stored as they are, at the same size everywhere
     least_margin: float = 0.004  # share of the size by which the best must beat the next
     certainty: float = 0.25      # weight of one saved byte in the score
 
@@ -72,15 +73,19 @@ def predictor(dictionaries: dict[str, bytes], settings: Settings = Settings()):
         for lang in languages:
             known = zstandard.ZstdCompressionDict(dictionaries[lang],
                                                   dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=settings.level)
-            found.append(zstandard.ZstdCompressor(
-                level=settings.level, dict_data=known, write_content_size=False))
+            how = zstandard.ZstdCompressionParameters(
+                strategy=zstandard.STRATEGY_GREEDY, min_match=4, search_log=4, hash_log=17,
+                chain_log=17, window_log=18, target_length=32, write_content_size=False)
+            known.precompute_compress(compression_params=how)
+            found.append(zstandard.ZstdCompressor(dict_data=known, compression_params=how))
         return found
 
     def predict(text: str | None, compressors) -> tuple[str, float, float]:
         letters = letters_of(text)
         if not letters or not compressors:
             return UNKNOWN, 0.0, 0.0
+        if len(letters) < settings.short_bytes:
+            letters = b" ".join([letters] * 3)
         step = settings.block_bytes
         blocks = [letters[i:i + step] for i in range(0, len(letters), step)]
         sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors])
