@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +44,10 @@ def join_by(left: DataFrame, right: DataFrame, key: str, how: str = "inner") ->
     """Join on ``key``, where null matches null; the result has the left side's ``key``."""
     other = right.withColumnRenamed(key, f"__{key}")
     return left.join(other, F.col(key).eqNullSafe(F.col(f"__{key}")), how).drop(f"__{key}")
+
+
+def few_at_a_time(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, for work that needs many times a text's memory."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i:i + rows].reset_index(drop=True)

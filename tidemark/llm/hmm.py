@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import written
+from tidemark.llm.common import few_at_a_time, written
 
 END = b""                 # no word is empty, so this marks the end of a text
 FLUSH_WORDS = 400_000     # distinct words a task holds before it passes counts on
@@ -94,7 +94,7 @@ def _encoder(own: list[bytes], shared: int):
     known = {token: i for i, token in enumerate(own)}
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             classes, rare, times = [], [], []
             for text in batch["text"]:
                 tokens = tokens_of(text)
@@ -197,7 +197,7 @@ def _sum_counts(model: Model, window: int):
         for batch in batches:
             for classes in batch["classes"]:
                 waiting.extend(_windows(classes, window))
-                if len(waiting) >= 4096:
+                if len(waiting) >= 2048:
                     take()
         if waiting:
             take()
@@ -256,7 +256,7 @@ def _scorer(model: Model, own_logs: np.ndarray, shared_logs: np.ndarray, own: in
     """Per text: tokens, tokens with an own class, and what is known without the join."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             sequences = [np.asarray(c, dtype=np.int64) for c in batch["classes"]]
             if not sequences:
                 continue

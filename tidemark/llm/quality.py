@@ -83,7 +83,8 @@ def fit_vectors(sample: DataFrame, settings: Settings) -> WordVectors:
         for batch in batches:
             for text in batch["text"]:
                 seen.update(PIECE.findall(text or ""))
-        yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
     top = (sample.select("text").mapInPandas(count, "word string, n long").groupBy("word")
            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(settings.words).collect())
@@ -100,7 +101,8 @@ def fit_vectors(sample: DataFrame, settings: Settings) -> WordVectors:
                     np.add.at(total, ids[:-far], index[ids[far:]])
         own = total[:len(words)]
         seen = np.flatnonzero(np.abs(own).sum(axis=1))
-        yield pd.DataFrame({"word": seen, "vector": list(own[seen])})
+        if len(seen):
+            yield pd.DataFrame({"word": seen, "vector": list(own[seen])})
 
     gathered = (sample.select("text").mapInPandas(neighbours, "word long, vector array<double>")
                 .select("word", F.posexplode("vector").alias("dim", "value"))
@@ -178,6 +180,8 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()):
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample))
     sample = written(docs.select("doc_id", "text")
                      .join(F.broadcast(chosen), "doc_id"), "quality-sample")   # ``sample`` rows at most
+    if sample.isEmpty():
+        return None
     vectors = fit_vectors(sample, settings)
     dims = 2 * settings.dims + 1
 
@@ -188,8 +192,6 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()):
 
     rows = (sample.mapInPandas(describe, "doc_id long, quality int, x array<double>")
             .toPandas().sort_values("doc_id"))
-    if not len(rows):
-        return None
     x = np.stack(rows["x"].to_numpy()).reshape(len(rows), dims)
     return vectors, fit_network(x, rows["quality"].to_numpy(dtype=float), settings)
 

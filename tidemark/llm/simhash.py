@@ -1,12 +1,17 @@
 """Near-duplicate groups by SimHash fingerprints.
 
-Fingerprints within a few bits of each other are linked. A vantage-point tree, grown
-on a bounded sample, splits the space by Hamming distance: at each node, fingerprints
-near the vantage point go one way and the others the other way. By the triangle
+Fingerprints within a few bits of each other are linked. Vantage-point trees, grown on
+a bounded sample, split the space by Hamming distance: at each node, fingerprints near
+the vantage point go one way and the others the other way.
+
+A single tree over all 64 bits would have to copy every fingerprint near a border to
+both sides, nearly half of them at each level. So the bits are divided among
+``radius + 1`` trees. Of two linked fingerprints at least one tree sees no difference,
+and takes both to the same leaf without any copies. Leaves are searched in parallel over
+all bits. A leaf that holds too many is split further by full distance: by the triangle
 inequality two linked fingerprints differ in their distance to the vantage point by at
-most the radius, so copying those next to the border to both sides brings every linked
-pair together in some leaf. Leaves are searched in parallel, and connected components
-join their findings.
+most the radius, so those next to the border are searched on both sides and the rest of
+the other branch is pruned. Connected components join the findings.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from tidemark.llm.common import written
 SEED = 42
 SAMPLE = 65_536        # fingerprints that shape the tree; they decide no link
 LEAF = 4_096           # distinct fingerprints a leaf is meant to hold
-MOST_LEAVES = 4_096    # larger inputs split further inside the leaves' tasks
+MOST_LEAVES = 16_384   # of a tree; larger inputs split further inside the leaves' tasks
 
 
 def _shingle_hashes(text: str | None, size: int) -> list[int]:
@@ -116,35 +121,41 @@ def _border(codes: np.ndarray, radius: int, draw) -> tuple[np.uint64, int] | Non
     return best and best[1:]
 
 
-def grow(sample: np.ndarray, leaves: int, radius: int, seed: int = 3):
-    """A tree of about ``leaves`` leaves; returns its root and the number of leaves."""
-    draw, number = np.random.default_rng(seed), [0]
-    least = max(len(sample) / max(leaves, 1), 16)
+def grow(sample: np.ndarray, leaves: int, seed: int = 3):
+    """A tree of about ``leaves`` leaves that keeps equal codes together."""
+    draw, number = np.random.default_rng(seed), iter(range(len(sample) + 1))
+    least = max(len(sample) / max(leaves, 1), 4)
 
     def node(codes: np.ndarray):
-        border = _border(codes, radius, draw) if len(codes) > 1.5 * least else None
+        border = _border(codes, 0, draw) if len(codes) > 1.5 * least else None
         if border is None:
-            number[0] += 1
-            return number[0] - 1
-        near_side, far_side = _sides(distances(codes, border[0]), border[1], radius)
+            return next(number)
+        near_side, far_side = _sides(distances(codes, border[0]), border[1], 0)
         return Node(border[0], border[1], node(codes[near_side]), node(codes[far_side]))
 
-    return node(np.unique(sample)), number[0]
+    return node(sample)
 
 
-def route(tree, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves that each code belongs to, as (leaf, code) pairs."""
-    if not isinstance(tree, Node):
-        return np.full(len(codes), tree, dtype=np.int64), codes
-    sides = _sides(distances(codes, tree.point), tree.near, radius)
-    found = [route(branch, codes[side], radius) for branch, side in zip((tree.inner, tree.outer), sides)]
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+def route(tree, codes: np.ndarray) -> np.ndarray:
+    """The leaf of each code."""
+    leaf = np.empty(len(codes), dtype=np.int64)
+
+    def walk(branch, rows: np.ndarray) -> None:
+        if not isinstance(branch, Node):
+            leaf[rows] = branch
+        elif len(rows):
+            near = distances(codes[rows], branch.point) <= branch.near
+            walk(branch.inner, rows[near])
+            walk(branch.outer, rows[~near])
+
+    walk(tree, np.arange(len(codes)))
+    return leaf
 
 
 def links(codes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.uint64]]:
     """Groups of linked codes among distinct ``codes``, each with one member as its root.
 
-    Large sets are split like the tree, where a pair meets on at least one side. A
+    Large sets are split by distance, where a pair meets on at least one side. A
     search from each code looks only at those not yet reached, so a dense group costs
     no more than its size and no list of pairs arises."""
     if len(codes) > 2 * LEAF and (border := _border(codes, radius, np.random.default_rng(len(codes)))):
@@ -172,13 +183,15 @@ def _linked_pairs(codes: DataFrame, radius: int) -> DataFrame:
     leaves = min(MOST_LEAVES, max(1, round(total / LEAF)))
     sampled = codes.where(F.pmod(F.xxhash64("code", F.lit(1)), F.lit(1 << 30))
                           < int((1 << 30) * min(1.0, SAMPLE / max(total, 1))))
-    sample = sampled.limit(2 * SAMPLE).toPandas()["code"].to_numpy(dtype=np.int64).view(np.uint64)
-    tree, _ = grow(np.sort(sample), leaves, radius)
+    sample = np.sort(sampled.limit(2 * SAMPLE).toPandas()["code"].to_numpy(dtype=np.int64)).view(np.uint64)
+    masks = [np.uint64(sum(1 << bit for bit in range(i, 64, radius + 1))) for i in range(radius + 1)]
+    trees = [grow(sample & mask, leaves) for mask in masks]
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaf, own = route(tree, batch["code"].to_numpy(dtype=np.int64).view(np.uint64), radius)
-            yield pd.DataFrame({"leaf": leaf, "code": own.view(np.int64)})
+            own = batch["code"].to_numpy(dtype=np.int64).view(np.uint64)
+            for number, (tree, mask) in enumerate(zip(trees, masks)):
+                yield pd.DataFrame({"tree": number, "leaf": route(tree, own & mask), "code": batch["code"]})
 
     def search(leaf: pd.DataFrame) -> pd.DataFrame:
         own = np.unique(leaf["code"].to_numpy(dtype=np.int64)).view(np.uint64)
@@ -189,8 +202,8 @@ def _linked_pairs(codes: DataFrame, radius: int) -> DataFrame:
                              "b": np.repeat(np.array([r for _, r in found], dtype=np.uint64),
                                             [len(g) for g, _ in found]).view(np.int64)})
 
-    return (codes.mapInPandas(send, "leaf long, code long")
-            .groupBy("leaf").applyInPandas(search, "a long, b long").distinct())
+    return (codes.mapInPandas(send, "tree int, leaf long, code long")
+            .groupBy("tree", "leaf").applyInPandas(search, "a long, b long").distinct())
 
 
 def components(pairs: DataFrame) -> DataFrame:
