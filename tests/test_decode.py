@@ -47,6 +47,8 @@ def test_each_rule_gives_its_reason(spark):
         (TOPIC, 0, 13, key(), envelope(source={"ts_us": 1.5})),    # bad_source_ts: fraction
         (TOPIC, 0, 14, key(), envelope(source={"ts_us": True})),   # bad_source_ts: boolean
         (TOPIC, 0, 15, key(), envelope(ts_us="12")),               # bad_processed_ts
+        (TOPIC, 0, 116, key(), envelope(source={"ts_us": 1.0})),    # bad_source_ts: written with decimals
+        (TOPIC, 0, 117, key(), envelope(ts_us=100.0)),              # bad_processed_ts: the same
         (TOPIC, 0, 16, key(), good),                               # valid
         (TOPIC, 0, 17, None, good),                                # valid: NULL key
         (TOPIC, 0, 18, key(), None),                               # valid tombstone
@@ -57,7 +59,7 @@ def test_each_rule_gives_its_reason(spark):
         1: "missing_coordinates", 2: "bad_key", 3: "bad_key", 4: "bad_key", 5: "bad_value",
         6: "bad_value", 7: "bad_value", 8: "bad_value", 9: "bad_op", 10: "bad_source",
         11: "bad_source", 12: "bad_source_ts", 13: "bad_source_ts", 14: "bad_source_ts",
-        15: "bad_processed_ts",
+        15: "bad_processed_ts", 116: "bad_source_ts", 117: "bad_processed_ts",
     }
     decoded = decode_changes(records(spark, rows))
     assert sorted(r["kafka_offset"] for r in decoded.collect()) == [16, 17, 18, 19]

@@ -39,9 +39,8 @@ def raw(spark, rows):
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
-def dim(spark, rows, **skew):
-    return W.dim_products(raw(spark, rows), W.SkewSettings(**skew)) if skew else \
-        W.dim_products(raw(spark, rows))
+def dim(spark, rows):
+    return W.dim_products(raw(spark, rows))
 
 
 def versions(df):

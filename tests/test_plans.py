@@ -48,9 +48,7 @@ def test_envelope_parsed_once(spark, sf_dir):
     assert text.count("parseJson") == 2          # the key and the value, once each
 
 
-def test_dimension_without_hot_keys_shuffles_events_once_by_key(spark, sf_dir):
-    from tidemark.plans import warehouse as W
-    from tidemark.sources import read_raw
-    raw = read_raw(spark, sf_dir, ["shopdb.public.products"])
-    text = plan_text(W.dim_products(raw, W.SkewSettings(split_hot_keys=False)))
-    assert text.count("Exchange hashpartitioning") == 2   # collapse per transaction, then per key
+def test_dimension_reads_the_change_log_once(spark, sf_dir):
+    """Its passes run on written segments, so the log itself isn't in the plan any more."""
+    text = plan_text(queries.dim_products(spark, sf_dir))
+    assert "raw_changes" not in text

@@ -1,9 +1,4 @@
-"""Hot-key splitting gives exactly the plain result.
-
-Tiny thresholds force every key with more than a handful of rows onto the split
-path, which is then compared with the plain per-key window or equi-join and with
-a brute-force computation in Python.
-"""
+"""Large keys spread over many segments or buckets, with exactly the plain result."""
 
 from __future__ import annotations
 
@@ -11,43 +6,17 @@ import datetime as dt
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import asof
 from tidemark.operators.asof import point_in_time_join
-from tidemark.operators.sequence import NEXT, PREV, with_neighbors
-from tidemark.plans import warehouse as W
-from tidemark.sources import read_raw
-
-SPLIT = W.SkewSettings(hot_threshold=8, max_hot_keys=4)
-PLAIN = W.SkewSettings(split_hot_keys=False)
-
+from tidemark.operators.sequence import NEXT, PREV, SEG, Segments, with_neighbors
 
 def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-@pytest.fixture(scope="module")
-def raw01(spark, sf_dir):
-    return read_raw(spark, sf_dir)
-
-
-def test_dimensions_equal_with_and_without_split(spark, raw01):
-    for build in (W.dim_customers, W.dim_products):
-        assert rows_of(build(raw01, SPLIT)) == rows_of(build(raw01, PLAIN))
-
-
-def test_facts_equal_with_and_without_split(spark, raw01):
-    dc_plain, dp_plain = W.dim_customers(raw01, PLAIN), W.dim_products(raw01, PLAIN)
-    fo_split = W.fct_orders(raw01, SPLIT, dim_cust=dc_plain)
-    fo_plain = W.fct_orders(raw01, PLAIN, dim_cust=dc_plain)
-    assert rows_of(fo_split) == rows_of(fo_plain)
-    items_split = W.fct_order_items(raw01, SPLIT, orders_fact=fo_plain, dim_prod=dp_plain)
-    items_plain = W.fct_order_items(raw01, PLAIN, orders_fact=fo_plain, dim_prod=dp_plain)
-    assert rows_of(items_split) == rows_of(items_plain)
-
-
 def test_neighbors_match_plain_window_on_random_rows(spark):
     rng = random.Random(7)
     rows = []
@@ -56,8 +25,7 @@ def test_neighbors_match_plain_window_on_random_rows(spark):
         pos = rng.choice([None] + list(range(40)))              # NULL positions sort last
         rows.append((key, pos, i, f"v{i}"))
     df = spark.createDataFrame(rows, "k bigint, pos bigint, tie bigint, v string")
-    got = with_neighbors(df, ["k"], ["pos", "tie"], ["v"], prev=True, next_=True,
-                         hot_threshold=20, max_hot_keys=2)
+    got = with_neighbors(df, ["k"], ["pos", "tie"], ["v"], prev=True, next_=True)
     w = Window.partitionBy("k").orderBy(F.col("pos").asc_nulls_last(), F.col("tie").asc_nulls_last())
     want = df.withColumn(PREV, F.lag(F.struct("v")).over(w)).withColumn(
         NEXT, F.lead(F.struct("v")).over(w))
@@ -65,7 +33,8 @@ def test_neighbors_match_plain_window_on_random_rows(spark):
         rows_of(want.select("k", "tie", f"{PREV}.v", f"{NEXT}.v"))
 
 
-def test_point_in_time_join_matches_brute_force(spark):
+def test_point_in_time_join_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(asof, "PER_BUCKET", 4)
     rng = random.Random(11)
     t0 = dt.datetime(2026, 1, 1)
     versions = []
@@ -80,7 +49,7 @@ def test_point_in_time_join_matches_brute_force(spark):
               rng.choice([None, t0 + dt.timedelta(hours=rng.randint(-10, 600))])) for i in range(400)]
     vdf = spark.createDataFrame(versions, "key bigint, sk string, valid_from timestamp, valid_to timestamp")
     fdf = spark.createDataFrame(facts, "fid bigint, fkey bigint, ts timestamp")
-    got = point_in_time_join(fdf, vdf, "fkey", "key", "ts", ["sk"], hot_threshold=10, max_hot_keys=2)
+    got = point_in_time_join(fdf, vdf, "fkey", "key", "ts", ["sk"])
     expected = Counter()
     for fid, fkey, t in facts:
         hits = [sk for k, sk, vf, vt in versions
@@ -89,3 +58,10 @@ def test_point_in_time_join_matches_brute_force(spark):
         for sk in hits or [None]:
             expected[(fid, fkey, t, sk)] += 1
     assert rows_of(got) == expected
+
+
+def test_an_early_outlier_does_not_unbalance_a_large_key(spark):
+    rows = [(1, 0)] + [(1, 10**12 + i) for i in range(9999)]
+    df = spark.createDataFrame(rows, "k bigint, pos bigint")
+    sizes = [r["count"] for r in Segments(["k"], ["pos"]).tag(df).groupBy(SEG).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 10_000 / 8

@@ -117,5 +117,49 @@ def test_kafka_starting_offsets_from_saved_positions(spark):
         [("g", TOPIC, 0, 5, NOW), ("g", TOPIC, 0, 9, NOW), ("g", TOPIC, 1, 3, NOW),
          ("other", TOPIC, 2, 7, NOW)],
         "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp")
-    spec = json.loads(kafka_starting_offsets(positions, "g", [TOPIC, "shopdb.public.orders"]))
-    assert spec == {TOPIC: {"0": 9, "1": 3}, "shopdb.public.orders": {"0": -2}}
+    spec = json.loads(kafka_starting_offsets(
+        positions, "g", {TOPIC: [0, 1, 2], "shopdb.public.orders": [0, 1]}))
+    assert spec == {TOPIC: {"0": 9, "1": 3, "2": -2}, "shopdb.public.orders": {"0": -2, "1": -2}}
+
+
+def test_late_offsets_of_a_later_file_land(spark):
+    work, paths = setup_paths(spark, [])
+    records = os.path.join(work, "records")
+    write_records(spark, records, "part-a", [rec(5, "a"), rec(6, "b")])
+    run_ingest(file_records(spark, f"{records}/*"), paths)
+    write_records(spark, records, "part-b", [rec(3, "c"), rec(7, "d")])
+    out = run_ingest(file_records(spark, f"{records}/*"), paths)
+    assert coordinates(out) == Counter((TOPIC, 0, o) for o in (3, 5, 6, 7))
+
+
+def test_a_batch_that_runs_again_keeps_its_quarantine_and_positions(spark):
+    from tidemark.streaming.ingest import ingest_batch
+    _, paths = setup_paths(spark, [])
+    batch = spark.createDataFrame([rec(1, "a"), rec(2, "b", value=b"{bad")], RECORD_SCHEMA)
+    for _ in range(2):
+        ingest_batch(batch, 0, paths, "g")
+        assert [r["offset"] for r in quarantined(spark, paths).collect()] == [2]
+        assert [r["next_offset"] for r in read_positions_log(spark, paths.positions).collect()] == [3]
+        assert spark.read.parquet(paths.raw).count() == 1
+
+
+def test_a_new_checkpoint_keeps_the_earlier_quarantine(spark):
+    work, paths = setup_paths(spark, [])
+    records = os.path.join(work, "records")
+    write_records(spark, records, "part-a", [rec(1, "a", value=b"{bad")])
+    run_ingest(file_records(spark, f"{records}/part-a"), paths)
+    write_records(spark, records, "part-b", [rec(2, "b", value=b"[]")])
+    again = IngestPaths(paths.raw, paths.positions, paths.quarantine, f"{work}/ck2")
+    run_ingest(file_records(spark, f"{records}/part-b"), again)
+    assert {r["offset"] for r in quarantined(spark, paths).collect()} == {1, 2}
+
+
+def test_appending_twice_adds_nothing_the_second_time(spark):
+    from tidemark.operators.decode import decode_changes
+    from tidemark.streaming.ingest import append_new
+    work, paths = setup_paths(spark, [stored(0, "kept")])
+    decoded = decode_changes(spark.createDataFrame([rec(0, "x"), rec(1, "a"), rec(1, "a")], RECORD_SCHEMA))
+    earlier = spark.read.schema(RAW_SCHEMA).parquet(paths.raw)
+    for _ in range(2):
+        out = append_new(decoded, f"{work}/log", earlier=earlier)
+        assert coordinates(out) == Counter([(TOPIC, 0, 1)])

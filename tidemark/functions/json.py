@@ -43,15 +43,19 @@ def is_object(v: Column) -> Column:
     return F.coalesce(probe.isNotNull(), F.lit(False))
 
 
-def is_integer_or_null(v: Column) -> Column:
+def is_integer_or_null(v: Column, text: Column, path: str) -> Column:
     """True when ``v`` is absent, JSON null or a JSON integer (booleans, strings and
-    fractions are not integers)."""
+    fractions are not integers).
+
+    A VARIANT drops the zeros of ``1.0``, so a number without decimals is also looked
+    up as it is written, at ``path`` of the JSON ``text``."""
     kind = F.schema_of_variant(v)
     return (
         v.isNull()
         | F.is_variant_null(v)
         | kind.isin(*_INTEGER_KINDS)
-        | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+        | (kind.rlike(r"^DECIMAL\(\d+,0\)$")
+           & F.coalesce(F.get_json_object(text, path).rlike(r"^-?\d+$"), F.lit(False)))
     )
 
 

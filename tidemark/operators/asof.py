@@ -6,16 +6,13 @@ match too, and overlapping versions repeat the fact; a fact with no match keeps
 one row with NULL dimension columns.
 
 Written as an equi-join on the key plus a range filter, a key with many versions
-compares each of its facts with each of its versions, all in one task. For hot
-keys (more than ``hot_threshold`` versions; at most ``max_hot_keys`` of them, the
-largest first, so the broadcast list has a proven bound) the time axis between the
-key's first and last version boundary is cut into buckets of about
-``hot_threshold`` versions each. Each fact falls in one bucket (clamped to the
-first or last); each version is copied to every bucket its interval touches, an
-open-ended one up to the last bucket (empty, inverted or NULL-start intervals can
-never match and are left out). The join then runs on
-(key, bucket): exact, and no task sees more than a bucket's versions per fact.
-Ordinary keys keep bucket 0, which is the plain equi-join.
+would compare each of its facts with each of its versions. So the time axis of every
+key is cut at quantiles of its versions' start times, into buckets of about
+``PER_BUCKET`` versions (a key with fewer has one bucket). Each fact falls into one
+bucket; each version is copied to every bucket its interval touches. The join runs on
+(key, bucket), which is exact, also for overlapping versions, and compares a fact only
+with the versions around its time. A key has at most ``CUTS + 1`` buckets, which grow
+once it has more versions than they hold.
 """
 
 from __future__ import annotations
@@ -25,74 +22,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS
+PER_BUCKET = 64
+CUTS = 255
 
-_B = "_bucket"
 
-
-def _micros(c: Column) -> Column:
-    return F.unix_micros(c)
+def _bucket(micros: Column) -> Column:
+    """Number of cuts at or before a time; 0 for a key without cuts."""
+    return F.coalesce(F.size(F.filter("_cuts", lambda c: c <= micros)), F.lit(0))
 
 
 def point_in_time_join(facts: DataFrame, dims: DataFrame, fact_key: str, dim_key: str,
                        ts: str, dim_cols: Sequence[str],
-                       valid_from: str = "valid_from", valid_to: str = "valid_to",
-                       hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-                       max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-                       split_hot_keys: bool = True) -> DataFrame:
+                       valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Left as-of join; returns the fact columns followed by ``dim_cols``.
 
     ``dim_cols`` must not clash with fact column names (alias them first).
     """
     dim_cols = list(dim_cols)
-    d = dims.select(F.col(dim_key).alias("_dk"), F.col(valid_from).alias("_vf"),
-                    F.col(valid_to).alias("_vt"), *dim_cols)
+    start, end = F.col("_vf"), F.col("_vt")
+    # Empty, inverted and NULL-start intervals can never match.
+    d = (dims.select(F.col(dim_key).alias("_dk"), F.col(valid_from).alias("_vf"),
+                     F.col(valid_to).alias("_vt"), *dim_cols)
+         .where(start.isNotNull() & (end.isNull() | (end > start))))
+    counts = (d.groupBy("_dk").agg(F.count("*").alias("_n")).where(F.col("_n") > PER_BUCKET))
+    quantiles = F.percentile_approx(F.unix_micros("_vf"), [i / (CUTS + 1) for i in range(1, CUTS + 1)], 20_000)
+    step = F.greatest(F.ceil(F.lit((CUTS + 1) * PER_BUCKET) / F.col("_n")), F.lit(1))
+    cuts = (d.select("_dk", "_vf").join(counts, "_dk").groupBy("_dk", "_n").agg(quantiles.alias("_all"))
+            .select("_dk", F.array_distinct(F.filter("_all", lambda _, i: (i + 1) % step == 0)).alias("_cuts")))
+
+    f = (facts.join(cuts, F.col(fact_key) == F.col("_dk"), "left")
+         .select(*facts.columns, _bucket(F.unix_micros(ts)).alias("_fb")))
+    last = F.when(end.isNull(), F.coalesce(F.size("_cuts"), F.lit(0))).otherwise(_bucket(F.unix_micros("_vt") - 1))
+    v = (d.join(cuts, "_dk", "left")
+         .select("_dk", "_vf", "_vt", *dim_cols, F.explode(F.sequence(_bucket(F.unix_micros("_vf")), last)).alias("_db")))
     t = F.col(ts)
-    in_range = (t >= F.col("_vf")) & (F.col("_vt").isNull() | (t < F.col("_vt")))
-
-    if not split_hot_keys:
-        joined = facts.join(d, (F.col(fact_key) == F.col("_dk")) & in_range, "left")
-        return joined.select(*facts.columns, *dim_cols)
-
-    stats = (d.groupBy("_dk")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_vf").alias("_lo"),
-                  F.max("_vf").alias("_hi_vf"), F.max("_vt").alias("_hi_vt"))
-             .where(F.col("_n") > F.lit(hot_threshold))
-             .orderBy(F.col("_n").desc()).limit(max_hot_keys))
-    # The buckets span the key's version boundaries only. Facts outside that span
-    # are clamped into the first or last bucket; the last one holds every
-    # open-ended version, so clamping never loses a match and the facts need no
-    # extra pass to find their own time range.
-    spec = stats.select(
-        "_dk", _micros(F.col("_lo")).alias("_lo_us"),
-        F.ceil(F.col("_n") / F.lit(hot_threshold)).cast("long").alias("_segs"),
-        _micros(F.greatest("_hi_vf", "_hi_vt")).alias("_hi_us"))
-    spec = spec.withColumn(
-        "_w", F.greatest(F.lit(1).cast("long"),
-                         ((F.col("_hi_us") - F.col("_lo_us")) / F.col("_segs")).cast("long")
-                         + F.lit(1)))
-    spec = F.broadcast(spec.select("_dk", "_lo_us", "_segs", "_w"))
-
-    def bucket(us: Column) -> Column:
-        raw = F.floor((us - F.col("_lo_us")) / F.col("_w")).cast("long")
-        return F.least(F.greatest(raw, F.lit(0).cast("long")), F.col("_segs") - F.lit(1))
-
-    # Facts: hot keys get the bucket of their time, everything else bucket 0.
-    f = facts.join(spec, F.col(fact_key) == F.col("_dk"), "left")
-    f = f.withColumn(_B, F.when(F.col("_segs").isNull() | t.isNull(), F.lit(0).cast("long"))
-                     .otherwise(bucket(_micros(t)))).select(*facts.columns, _B)
-
-    # Versions: hot keys are copied to every bucket their interval touches.
-    dv = d.join(spec, "_dk", "left")
-    is_hot = F.col("_segs").isNotNull()
-    usable = F.col("_vf").isNotNull() & (F.col("_vt").isNull() | (F.col("_vt") > F.col("_vf")))
-    first_b = bucket(_micros(F.col("_vf")))
-    last_b = F.when(F.col("_vt").isNull(), F.col("_segs") - F.lit(1)) \
-        .otherwise(bucket(_micros(F.col("_vt")) - F.lit(1)))
-    buckets = F.when(~is_hot, F.array(F.lit(0).cast("long"))) \
-        .otherwise(F.sequence(first_b, F.greatest(first_b, last_b)))
-    dv = dv.where(~is_hot | usable).select(
-        "_dk", "_vf", "_vt", F.explode(buckets).alias("_db"), *dim_cols)
-
-    cond = (F.col(fact_key) == F.col("_dk")) & (F.col(_B) == F.col("_db")) & in_range
-    return f.join(dv, cond, "left").select(*facts.columns, *dim_cols)
+    same = (F.col(fact_key) == F.col("_dk")) & (F.col("_fb") == F.col("_db"))
+    return (f.join(v, same & (t >= start) & (end.isNull() | (t < end)), "left")
+            .select(*facts.columns, *dim_cols))

@@ -47,6 +47,7 @@ def _with_parsed(records: DataFrame) -> DataFrame:
 def _reason() -> Column:
     kp, vp = F.col("_kp"), F.col("_vp")
     op = J.get_as(vp, "$.op", "string")
+    text = F.col("value").cast("string")
     op_ok = F.coalesce(op.isin(*OPS), F.lit(False))
     return (
         F.when(F.col("topic").isNull() | F.col("partition").isNull() | F.col("offset").isNull(),
@@ -56,8 +57,10 @@ def _reason() -> Column:
         .when(~J.is_object(vp), F.lit("bad_value"))
         .when(~op_ok, F.lit("bad_op"))
         .when(~J.is_object(J.get(vp, "$.source")), F.lit("bad_source"))
-        .when(~J.is_integer_or_null(J.get(vp, "$.source.ts_us")), F.lit("bad_source_ts"))
-        .when(~J.is_integer_or_null(J.get(vp, "$.ts_us")), F.lit("bad_processed_ts"))
+        .when(~J.is_integer_or_null(J.get(vp, "$.source.ts_us"), text, "$.payload.source.ts_us"),
+              F.lit("bad_source_ts"))
+        .when(~J.is_integer_or_null(J.get(vp, "$.ts_us"), text, "$.payload.ts_us"),
+              F.lit("bad_processed_ts"))
     )
 
 

@@ -20,14 +20,11 @@ checks report those instead of hiding them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import collapse_transactions
-from tidemark.operators.sequence import (DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS, NEXT,
-                                         PREV, Segments)
+from tidemark.operators.sequence import NEXT, PREV, Segments
 
 LOG_ORDER = ["source_lsn", "kafka_offset", "kafka_partition"]
 
@@ -59,32 +56,20 @@ def validity_intervals(versions: DataFrame, segments: Segments) -> DataFrame:
 
 
 def scd2(events: DataFrame, key: str, tracked: list[str], sk_name: str,
-         attributes: list[str], created_name: str,
-         hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-         max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-         split_hot_keys: bool = True,
-         materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+         attributes: list[str], created_name: str) -> DataFrame:
     """Type-2 dimension from canonical events.
 
     Output: ``sk_name, key, attributes..., created_name, is_deleted, valid_from,
     valid_to, is_current`` with one row per version; deleted versions stay.
 
-    Both ordered passes (change detection, then the next version's start) run on
-    one segment assignment, so the second pass reuses the first one's
-    partitioning and adds no shuffle of the events.
-
-    The collapsed events feed several branches of the plan (hot-key statistics,
-    both passes, their segment boundaries). ``materialize``, when given, stores
-    them once (for example as a written table) so the branches read that instead
-    of recomputing them from the change log.
+    Both ordered passes (change detection, then the next version's start) run on the
+    same written segments of the collapsed events, so the change log is read once.
     """
     needed = [key, *attributes, "created_at", "op", "is_deleted", "source_ts", "source_tx_id",
               "source_lsn", "kafka_offset", "kafka_partition"]
     needed = list(dict.fromkeys(needed))
     kept = collapse_transactions(events.select(*needed), key)
-    if materialize is not None:
-        kept = materialize(kept)
-    segments = Segments(kept, [key], LOG_ORDER, hot_threshold, max_hot_keys, split_hot_keys)
+    segments = Segments([key], LOG_ORDER)
     versions = changed_versions(segments.tag(kept), segments, tracked)
     dim = validity_intervals(versions, segments)
     return dim.select(

@@ -2,25 +2,17 @@
 
 A ``lag``/``lead`` window needs every row of a key in one partition. When one key
 holds a large share of all rows (a product repriced by a bot all day), that is one
-task holding a large share of the data. :func:`with_neighbors` keeps the window
-for ordinary keys and splits only hot keys:
-
-1. Count rows per key (a partial aggregate) and keep the keys above
-   ``hot_threshold`` rows, at most ``max_hot_keys`` of them, the largest first.
-   That list has a proven size bound and is broadcast.
-2. Rows of a hot key get a segment number from their first order column, in
-   ranges of about ``hot_threshold`` rows; other rows get segment 0. The window
-   runs per (key, segment), so a hot key spreads over many tasks.
-3. For hot keys only, the last and first row of each segment are aggregated
-   (again partially, map side), a small window over segments finds each
-   segment's neighbours, and a join on (key, segment) patches the first and last
-   row of every segment. The big side is already partitioned and sorted on
-   (key, segment) by the window, so the join adds no shuffle of it.
-
-The result equals the plain per-key window for any input.
-
-Order columns are compared ascending with NULLs last; the first order column must
-be numeric or a timestamp (it defines the segments).
+task holding a large share of the data. Here all keys take the same path:
+
+1. :meth:`Segments.tag` range-partitions the rows by key and order into segments of
+   about equal row counts and writes them with their segment number. A small key lies
+   in one segment; a large one spreads over as many as it needs.
+2. The window runs per key and segment.
+3. Only the first and last row of each segment can have a neighbour elsewhere. They
+   are aggregated (one row a segment) and looked up by segment number.
+
+The result equals the plain per-key window for any input. Order columns are compared
+ascending with NULLs last; NULL keys form one group.
 """
 
 from __future__ import annotations
@@ -30,13 +22,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import new_work_dir
+
 SEG = "_seg"
 PREV = "_prev"
 NEXT = "_next"
 
-DEFAULT_HOT_THRESHOLD = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
-
 
 def order_struct(order: Sequence[str]) -> Column:
     """A struct whose natural ordering is ``order`` ascending, NULLs last."""
@@ -46,111 +37,51 @@ def order_struct(order: Sequence[str]) -> Column:
     return F.struct(*parts)
 
 
-def _position(df: DataFrame, c: str) -> Column:
-    """The first order column as a number (timestamps as epoch microseconds)."""
-    if dict(df.dtypes)[c].startswith("timestamp"):
-        return F.unix_micros(F.col(c))
-    return F.col(c).cast("long")
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], first_order: str,
-             hot_threshold: int, max_hot_keys: int) -> DataFrame:
-    """Keys with more than ``hot_threshold`` rows (at most ``max_hot_keys``, the
-    largest first) and their segment width over ``first_order``."""
-    pos = _position(df, first_order)
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"),
-                  F.max(pos).alias("_hi"))
-             .where(F.col("_n") > F.lit(hot_threshold)))
-    top = stats.orderBy(F.col("_n").desc()).limit(max_hot_keys)
-    segs = F.ceil(F.col("_n") / F.lit(hot_threshold)).cast("long")
-    width = F.greatest(F.lit(1).cast("long"),
-                       ((F.col("_hi") - F.col("_lo")) / segs).cast("long") + F.lit(1))
-    return top.select(*keys, F.col("_lo"), segs.alias("_segs"), width.alias("_w"))
-
-
 class Segments:
-    """Segment assignment shared by several neighbour passes over one input.
+    """Segments shared by several neighbour passes over one input.
 
-    ``tag`` adds the segment column once; :meth:`neighbors` can then run any
-    number of times on the tagged rows or on a filtered subset of them, and every
-    pass reuses the (key, segment) partitioning of the first.
+    :meth:`neighbors` can run any number of times on the tagged rows or on a filtered
+    subset of them.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, split_hot_keys: bool = True):
+    def __init__(self, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self.split = split_hot_keys
-        self.hot = (hot_keys(df, self.keys, self.order[0], hot_threshold, max_hot_keys)
-                    if split_hot_keys else None)
-        self._first_type = dict(df.dtypes)[self.order[0]]
-
-    def _pos(self) -> Column:
-        c = F.col(self.order[0])
-        return F.unix_micros(c) if self._first_type.startswith("timestamp") else c.cast("long")
 
     def tag(self, df: DataFrame) -> DataFrame:
-        """Add ``_seg`` (0 for ordinary keys) and ``_is_hot``."""
-        if not self.split:
-            return df.withColumn(SEG, F.lit(0).cast("long")).withColumn("_is_hot", F.lit(False))
-        first = self.order[0]
-        tagged = df.join(F.broadcast(self.hot), on=self.keys, how="left")
-        seg = (F.when(F.col("_segs").isNull(), F.lit(0).cast("long"))
-               .when(F.col(first).isNull(), F.col("_segs"))
-               .otherwise(F.floor((self._pos() - F.col("_lo")) / F.col("_w")).cast("long")))
-        return (tagged.withColumn(SEG, seg).withColumn("_is_hot", F.col("_segs").isNotNull())
-                .drop("_lo", "_segs", "_w"))
+        """Write the rows with their segment number to the shared folder; read them back."""
+        spark = df.sparkSession
+        path = new_work_dir(spark, "segments")
+        (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *self.keys,
+                               *[F.col(c).asc_nulls_last() for c in self.order])
+         .withColumn(SEG, F.spark_partition_id()).write.parquet(path))
+        return spark.read.parquet(path)
 
     def neighbors(self, tagged: DataFrame, values: Sequence[str], prev: bool = True,
                   next_: bool = False) -> DataFrame:
         """Add ``_prev``/``_next`` structs of ``values`` to tagged rows."""
-        keys, order, values = self.keys, self.order, list(values)
-        vals = F.struct(*[F.col(v) for v in values])
-        w = Window.partitionBy(*keys, SEG).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-        if not self.split:
-            out = tagged
-            if prev:
-                out = out.withColumn(PREV, F.lag(vals).over(w))
-            if next_:
-                out = out.withColumn(NEXT, F.lead(vals).over(w))
-            return out
-        cols = [c for c in tagged.columns if c not in (PREV, NEXT)]
-        local = tagged.select(*cols)
+        vals, key = F.struct(*values), F.struct(*self.keys)
+        w = Window.partitionBy(SEG, *self.keys).orderBy(*[F.col(c).asc_nulls_last() for c in self.order])
+        row = F.struct(key.alias("k"), order_struct(self.order).alias("o"), vals.alias("v"))
+        ends = tagged.groupBy(SEG).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+        by_segment = Window.orderBy(SEG)                     # one row a segment
+        around = ends.select(SEG, F.lag("_last").over(by_segment).alias("_before"),
+                             F.lead("_first").over(by_segment).alias("_after"))
+        out = tagged
         if prev:
-            local = local.withColumn("_prev_local", F.lag(vals).over(w))
+            out = out.withColumn(PREV, F.lag(vals).over(w))
         if next_:
-            local = local.withColumn("_next_local", F.lead(vals).over(w))
-        # Boundary rows of each hot segment, reduced map side, then neighbours across segments.
-        ordv = F.struct(order_struct(order).alias("o"), vals.alias("v"))
-        summary = (local.where(F.col("_is_hot")).groupBy(*keys, SEG)
-                   .agg(F.max(ordv).alias("_last"), F.min(ordv).alias("_first")))
-        sw = Window.partitionBy(*keys).orderBy(SEG)
-        cross = summary.select(
-            *keys, SEG,
-            F.lag(F.col("_last.v")).over(sw).alias("_prev_seg"),
-            F.lead(F.col("_first.v")).over(sw).alias("_next_seg"))
-        joined = local.join(cross, on=[*keys, SEG], how="left")
-        wanted = []
+            out = out.withColumn(NEXT, F.lead(vals).over(w))
+        out = out.join(F.broadcast(around), SEG, "left")
         if prev:
-            joined = joined.withColumn(PREV, F.coalesce(F.col("_prev_local"), F.col("_prev_seg")))
-            wanted.append(PREV)
+            out = out.withColumn(PREV, F.coalesce(PREV, F.when(F.col("_before.k").eqNullSafe(key), F.col("_before.v"))))
         if next_:
-            joined = joined.withColumn(NEXT, F.coalesce(F.col("_next_local"), F.col("_next_seg")))
-            wanted.append(NEXT)
-        return joined.select(*cols, *wanted)
+            out = out.withColumn(NEXT, F.coalesce(NEXT, F.when(F.col("_after.k").eqNullSafe(key), F.col("_after.v"))))
+        return out.drop("_before", "_after")
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   values: Sequence[str], prev: bool = True, next_: bool = False,
-                   hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-                   split_hot_keys: bool = True) -> DataFrame:
+                   values: Sequence[str], prev: bool = True, next_: bool = False) -> DataFrame:
     """Add ``_prev`` and/or ``_next``: a struct of ``values`` from the neighbouring
-    row of the same key in ``order`` (NULL for the first / last row).
-
-    Key columns are compared as SQL groups (NULL keys form one group).
-    """
-    segs = Segments(df, keys, order, hot_threshold, max_hot_keys, split_hot_keys)
-    out = segs.neighbors(segs.tag(df), values, prev, next_)
-    return out.drop(SEG, "_is_hot")
+    row of the same key in ``order`` (NULL for the first / last row)."""
+    segs = Segments(keys, order)
+    return segs.neighbors(segs.tag(df), values, prev, next_).drop(SEG)

@@ -64,12 +64,6 @@ def new_rows(decoded: DataFrame, raw: DataFrame,
     return firsts.join(stored_coordinates(raw, window), COORDINATES, "left_anti")
 
 
-def append_raw(decoded: DataFrame, raw: DataFrame,
-               window: list[tuple[str, int, int]] | None = None) -> DataFrame:
-    """The rows an idempotent insert would add (raw columns without ``ingested_at``)."""
-    return new_rows(decoded, raw, window).select(*[c for c in RAW_COLUMNS if c != "ingested_at"])
-
-
 def ingest_outcomes(decoded: DataFrame, raw: DataFrame,
                     window: list[tuple[str, int, int]] | None = None) -> DataFrame:
     """Per topic: records inserted (first of a new coordinate) and skipped (stored
@@ -104,11 +98,14 @@ def replay_problems(before: DataFrame, after: DataFrame) -> DataFrame:
     """``kafka_topic, kafka_partition, kafka_offset, problem`` after a replay.
 
     ``changed``: a stored row with no identical row afterwards (all raw columns,
-    NULLs equal); ``repeated``: a coordinate held by more than one row afterwards.
+    NULLs equal; rows are compared by 128 bits of hash); ``repeated``: a coordinate held by more than one row afterwards.
     """
-    cols = RAW_COLUMNS
-    changed = before.select(*cols).exceptAll(after.select(*cols)) \
-        .select(*COORDINATES, F.lit("changed").alias("problem"))
-    repeated = (after.groupBy(*COORDINATES).count().where(F.col("count") > 1)
-                .select(*COORDINATES, F.lit("repeated").alias("problem")))
+    sums = [F.xxhash64(*[F.col(c) for c in RAW_COLUMNS if c not in COORDINATES], F.lit(seed)) for seed in (0, 1)]
+    short = lambda df: df.select(*COORDINATES, F.struct(*sums).alias("_sum"))
+    stored = (short(after).groupBy(*COORDINATES)
+              .agg(F.count("*").alias("_rows"), F.collect_set("_sum").alias("_sums")))
+    repeated = stored.where("_rows > 1").select(*COORDINATES, F.lit("repeated").alias("problem"))
+    changed = (short(before).join(stored, COORDINATES, "left")
+               .where(~F.coalesce(F.array_contains("_sums", F.col("_sum")), F.lit(False)))
+               .select(*COORDINATES, F.lit("changed").alias("problem")))
     return changed.unionByName(repeated).distinct()

@@ -56,10 +56,17 @@ MODEL_CHECKS: dict[str, Callable[[Models], DataFrame]] = {
 }
 
 
-def quality_report(m: Models, extra: dict[str, DataFrame] | None = None) -> DataFrame:
+# Those that compare with the expected sizes of the source.
+SIZE_CHECKS = {"check_row_count", "check_items_per_order", "check_payment_attempts",
+               "check_orders_per_customer"}
+
+
+def quality_report(m: Models, extra: dict[str, DataFrame] | None = None,
+                   bounds: C.SeedBounds = C.SEED) -> DataFrame:
     """``check, violations`` for every check of the suite (and ``extra`` checks
     whose inputs are not the warehouse, such as source dumps or a replay)."""
-    checks = {name: fn(m) for name, fn in MODEL_CHECKS.items()}
+    checks = {name: fn(m, bounds) if name in SIZE_CHECKS else fn(m)
+              for name, fn in MODEL_CHECKS.items()}
     checks.update(extra or {})
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
               .select(F.lit(name).alias("check"), "violations")
@@ -74,7 +81,7 @@ def gate(report: DataFrame) -> list[tuple[str, int]]:
 
 def build_warehouse(raw: DataFrame, target: str, on_violation: str = "fail",
                     extra_checks: dict[str, DataFrame] | None = None,
-                    parallelism: int = 4) -> DataFrame:
+                    parallelism: int = 4, bounds: C.SeedBounds = C.SEED) -> DataFrame:
     """Write every model below ``target`` and run the suite.
 
     Returns ``layer, table, rows, path`` for the written tables followed by one
@@ -89,7 +96,7 @@ def build_warehouse(raw: DataFrame, target: str, on_violation: str = "fail",
     spark = raw.sparkSession
     written = [(_layer(name), name, spark.read.parquet(path).count(), path)
                for name, path in m.written.items() if name in models]
-    report = quality_report(m, extra_checks).collect()
+    report = quality_report(m, extra_checks, bounds).collect()
     rows = written + [("check", r["check"], r["violations"], None) for r in report]
     out = spark.createDataFrame(rows, "layer string, table string, rows bigint, path string")
     failing = [(r["check"], r["violations"]) for r in report if r["violations"] > 0]

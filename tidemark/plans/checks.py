@@ -276,7 +276,7 @@ def check_updated_at_advances(m: Models) -> DataFrame:
         s = m.staged(spec).where(~F.col("is_tombstone")).select(
             spec.key, "op", "source_tx_id", "before_updated_at", "after_updated_at", *LOG_ORDER,
             "kafka_topic")
-        s = with_neighbors(s, [spec.key], LOG_ORDER, ["source_tx_id"], prev=True, **m.skew.kwargs())
+        s = with_neighbors(s, [spec.key], LOG_ORDER, ["source_tx_id"], prev=True)
         exempt = F.coalesce(F.col(f"{PREV}.source_tx_id") == F.col("source_tx_id"), F.lit(False))
         bad = (F.col("op") == F.lit("u")) & ~exempt & \
             (F.col("after_updated_at") <= F.col("before_updated_at"))
@@ -310,7 +310,7 @@ def check_change_sequence(m: Models) -> DataFrame:
 
     keys = ["kafka_topic", "kafka_partition", "id"]
     seq = with_neighbors(base.select(*keys, "kafka_offset", "op", "is_tombstone", "source_lsn"),
-                         keys, ["kafka_offset"], ["op"], prev=True, **m.skew.kwargs())
+                         keys, ["kafka_offset"], ["op"], prev=True)
     orphan = seq.where(F.col("is_tombstone") &
                        ~F.coalesce(F.col(f"{PREV}.op") == F.lit("d"), F.lit(False))) \
         .withColumn("rule", F.lit("orphan_tombstone"))

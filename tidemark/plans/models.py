@@ -12,8 +12,8 @@ Parquet scan with column pruning.
 With ``write_all`` every model is written (a full refresh, below ``target`` when
 given) and each layer reads the written tables of the one before.
 
-Without a shared folder (``spark.checkpoint.dir`` unset) nothing is written and
-the models stay lazy; results are the same.
+Without a shared folder (``spark.checkpoint.dir`` unset) only models without history
+can be built, and they stay lazy.
 """
 
 from __future__ import annotations
@@ -35,13 +35,11 @@ from tidemark.spec import (CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, S
 class Models:
     """The warehouse models over one raw log, built on demand and memoized."""
 
-    def __init__(self, raw: DataFrame, skew: W.SkewSettings = W.DEFAULT_SKEW,
-                 materialize: bool = True, calendar_start: str = DEFAULT_START,
+    def __init__(self, raw: DataFrame, materialize: bool = True, calendar_start: str = DEFAULT_START,
                  calendar_end: str = DEFAULT_END, target: str | None = None,
                  write_all: bool = False):
         self.raw = raw
         self.spark = raw.sparkSession
-        self.skew = skew
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self._memo: dict[str, DataFrame] = {}
@@ -102,21 +100,13 @@ class Models:
         from pyspark.sql import functions as F
         return self.current(spec).where(~F.col("is_deleted"))
 
-    def _store(self, name: str) -> Callable[[DataFrame], DataFrame] | None:
-        """A function writing an intermediate result once and reading it back."""
-        if self._dir is None:
-            return None
-        return lambda df: self._written(name, lambda: df)
-
     def dim_customers(self) -> DataFrame:
         return self._written("dim_customers", lambda: W.scd2_dimension(
-            self.events(CUSTOMERS), CUSTOMERS, self.skew,
-            materialize=self._store("_customer_changes_per_tx")))
+            self.events(CUSTOMERS), CUSTOMERS))
 
     def dim_products(self) -> DataFrame:
         return self._written("dim_products", lambda: W.scd2_dimension(
-            self.events(PRODUCTS), PRODUCTS, self.skew,
-            materialize=self._store("_product_changes_per_tx")))
+            self.events(PRODUCTS), PRODUCTS))
 
     def dim_date(self) -> DataFrame:
         return self._layer("dim_date", lambda: dim_date(self.spark, self.calendar_start,
@@ -124,18 +114,18 @@ class Models:
 
     def fct_orders(self) -> DataFrame:
         return self._written("fct_orders", lambda: W.fct_orders(
-            self.raw, self.skew, dim_cust=self.dim_customers(),
+            self.raw, dim_cust=self.dim_customers(),
             calendar_start=self.calendar_start, calendar_end=self.calendar_end,
             orders_current=self.current(ORDERS)))
 
     def fct_order_items(self) -> DataFrame:
         return self._layer("fct_order_items", lambda: W.fct_order_items(
-            self.raw, self.skew, orders_fact=self.fct_orders(), dim_prod=self.dim_products(),
+            self.raw, orders_fact=self.fct_orders(), dim_prod=self.dim_products(),
             items_current=self.current(ORDER_ITEMS)))
 
     def fct_payments(self) -> DataFrame:
         return self._layer("fct_payments", lambda: W.fct_payments(
-            self.raw, self.skew, orders_fact=self.fct_orders(), dim_cust=self.dim_customers(),
+            self.raw, orders_fact=self.fct_orders(), dim_cust=self.dim_customers(),
             calendar_start=self.calendar_start, calendar_end=self.calendar_end,
             payments_current=self.current(PAYMENTS)))
 

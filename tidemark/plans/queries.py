@@ -21,6 +21,7 @@ from tidemark.session import apply_required_conf, new_work_dir
 from tidemark.sources import read_positions, read_raw, read_records, read_table
 from tidemark.spec import (CUSTOMERS, INGEST_GROUP, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS,
                            SHOP_ENTITIES)
+from tidemark.streaming.ingest import append_new
 
 # Dump dates of the two exports of the source database.
 OLD_DUMP = "2026-04-01"
@@ -203,9 +204,12 @@ def invalid_changes(spark, base): return decode.invalid_changes(_records(spark,
 
 
 def append_raw(spark, base):
+    """Append the records that the raw log lacks to a new part of it; return those rows."""
     records = _records(spark, base)
     window = sink.offset_window(records, "topic", "offset")
-    return sink.append_raw(decode.decode_changes(records), _raw(spark, base), window)
+    added = append_new(decode.decode_changes(records), new_work_dir(spark, "raw-log"),
+                       earlier=_raw(spark, base), window=window)
+    return added.drop("ingested_at")
 
 
 def ingest_outcomes(spark, base):
@@ -236,11 +240,8 @@ def missing_events(spark, base):
     return lookup.missing_events(expected, raw)
 
 
-def _record_table(spark, name: str) -> str | None:
-    try:
-        return f"{new_work_dir(spark, 'records')}/{name}"
-    except RuntimeError:
-        return None
+def _record_table(spark, name: str) -> str:
+    return f"{new_work_dir(spark, 'records')}/{name}"
 
 
 def snapshot_to_changes(spark, base):
@@ -254,9 +255,7 @@ def snapshot_to_changes(spark, base):
         r = capture.to_records(s, spec, snapshot=True)
         out = s if out is None else out.unionByName(s)
         recs = r if recs is None else recs.unionByName(r)
-    path = _record_table(spark, "snapshot")
-    if path:
-        capture.write_records(capture.with_offsets(recs, F.col("id")), path)
+    capture.write_records(capture.with_offsets(recs, F.col("id")), _record_table(spark, "snapshot"))
     return out
 
 
@@ -271,10 +270,8 @@ def diff_to_changes(spark, base):
                                ts=F.lit(NEW_DUMP).cast("timestamp"))
         out = d if out is None else out.unionByName(d)
         recs = r if recs is None else recs.unionByName(r)
-    path = _record_table(spark, "diff")
-    if path:
-        offset = F.col("id") * 2 + F.col("_tomb").cast("long")
-        capture.write_records(capture.with_offsets(recs, offset), path)
+    offset = F.col("id") * 2 + F.col("_tomb").cast("long")
+    capture.write_records(capture.with_offsets(recs, offset), _record_table(spark, "diff"))
     return out
 
 

@@ -16,8 +16,6 @@ Lineage::
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,27 +25,10 @@ from tidemark.operators.calendar import DEFAULT_END, DEFAULT_START, attach_date_
 from tidemark.operators.history import scd2
 from tidemark.operators.joins import inherit_from_parent
 from tidemark.operators.latest import latest_state
-from tidemark.operators.sequence import DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS
 from tidemark.operators.staging import canonical_events, stage
 from tidemark.spec import CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, EntitySpec
 
 
-@dataclass(frozen=True)
-class SkewSettings:
-    """When a key counts as hot, and how many hot keys may be split."""
-
-    hot_threshold: int = DEFAULT_HOT_THRESHOLD
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
-    split_hot_keys: bool = True
-
-    def kwargs(self) -> dict:
-        return dict(hot_threshold=self.hot_threshold, max_hot_keys=self.max_hot_keys,
-                    split_hot_keys=self.split_hot_keys)
-
-
-DEFAULT_SKEW = SkewSettings()
-
-
 def staged(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     """``stg_<entity>_cdc``: one typed row per raw record of the entity's topic."""
     return stage(raw, spec)
@@ -73,69 +54,67 @@ _DIM_NAMES = {"customers": ("customer_sk", "customer_created_at"),
               "products": ("product_sk", "product_created_at")}
 
 
-def scd2_dimension(entity_events: DataFrame, spec: EntitySpec,
-                   skew: SkewSettings = DEFAULT_SKEW, materialize=None) -> DataFrame:
+def scd2_dimension(entity_events: DataFrame, spec: EntitySpec) -> DataFrame:
     """Type-2 dimension of ``spec`` from its canonical events."""
     sk, created = _DIM_NAMES[spec.name]
-    return scd2(entity_events, spec.key, list(spec.tracked), sk, list(spec.tracked), created,
-                materialize=materialize, **skew.kwargs())
+    return scd2(entity_events, spec.key, list(spec.tracked), sk, list(spec.tracked), created)
 
 
-def dim_customers(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    return scd2_dimension(events(raw, CUSTOMERS), CUSTOMERS, skew)
+def dim_customers(raw: DataFrame) -> DataFrame:
+    return scd2_dimension(events(raw, CUSTOMERS), CUSTOMERS)
 
 
-def dim_products(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    return scd2_dimension(events(raw, PRODUCTS), PRODUCTS, skew)
+def dim_products(raw: DataFrame) -> DataFrame:
+    return scd2_dimension(events(raw, PRODUCTS), PRODUCTS)
 
 
-def fct_orders(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
+def fct_orders(raw: DataFrame,
                dim_cust: DataFrame | None = None,
                calendar_start: str = DEFAULT_START, calendar_end: str = DEFAULT_END,
                orders_current: DataFrame | None = None) -> DataFrame:
     """Orders in their latest state with the customer version valid at creation."""
-    dim_cust = dim_customers(raw, skew) if dim_cust is None else dim_cust
+    dim_cust = dim_customers(raw) if dim_cust is None else dim_cust
     orders = current(raw, ORDERS) if orders_current is None else orders_current
     j = point_in_time_join(orders, dim_cust, "customer_id", "customer_id", "created_at",
-                           ["customer_sk"], **skew.kwargs())
+                           ["customer_sk"])
     j = attach_date_key(j, "created_at", "order_date_sk", calendar_start, calendar_end)
     return j.select("order_id", "customer_sk", "customer_id", "status", "total_amount",
                     "order_date_sk", F.col("created_at").alias("order_created_at"),
                     F.col("updated_at").alias("order_updated_at"), "is_deleted")
 
 
-def fct_order_items(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
+def fct_order_items(raw: DataFrame,
                     orders_fact: DataFrame | None = None,
                     dim_prod: DataFrame | None = None,
                     items_current: DataFrame | None = None) -> DataFrame:
     """Items in their latest state, with the order's customer version and the
     product version valid when the order was created."""
-    orders_fact = fct_orders(raw, skew) if orders_fact is None else orders_fact
-    dim_prod = dim_products(raw, skew) if dim_prod is None else dim_prod
+    orders_fact = fct_orders(raw) if orders_fact is None else orders_fact
+    dim_prod = dim_products(raw) if dim_prod is None else dim_prod
     items = current(raw, ORDER_ITEMS) if items_current is None else items_current
     j = inherit_from_parent(items, orders_fact, "order_id", "order_id",
                             ["customer_sk", "customer_id", "order_date_sk", "order_created_at"])
     j = point_in_time_join(j, dim_prod, "product_id", "product_id", "order_created_at",
-                           ["product_sk"], **skew.kwargs())
+                           ["product_sk"])
     line = (F.col("quantity") * F.col("unit_price")).cast(T.DecimalType(23, 2))
     return j.select("order_item_id", "order_id", "customer_sk", "customer_id", "product_sk",
                     "product_id", "order_date_sk", "order_created_at", "quantity", "unit_price",
                     line.alias("line_amount"), "is_deleted")
 
 
-def fct_payments(raw: DataFrame, skew: SkewSettings = DEFAULT_SKEW,
+def fct_payments(raw: DataFrame,
                  orders_fact: DataFrame | None = None,
                  dim_cust: DataFrame | None = None,
                  calendar_start: str = DEFAULT_START, calendar_end: str = DEFAULT_END,
                  payments_current: DataFrame | None = None) -> DataFrame:
     """Payments in their latest state, with the order's customer and the customer
     version valid when the payment was created (which may differ from the order's)."""
-    dim_cust = dim_customers(raw, skew) if dim_cust is None else dim_cust
-    orders_fact = fct_orders(raw, skew, dim_cust=dim_cust) if orders_fact is None else orders_fact
+    dim_cust = dim_customers(raw) if dim_cust is None else dim_cust
+    orders_fact = fct_orders(raw, dim_cust=dim_cust) if orders_fact is None else orders_fact
     pays = current(raw, PAYMENTS) if payments_current is None else payments_current
     j = inherit_from_parent(pays, orders_fact, "order_id", "order_id", ["customer_id"])
     j = point_in_time_join(j, dim_cust, "customer_id", "customer_id", "created_at",
-                           ["customer_sk"], **skew.kwargs())
+                           ["customer_sk"])
     j = attach_date_key(j, "created_at", "payment_date_sk", calendar_start, calendar_end)
     ok = F.when(F.col("status") == F.lit("successful"), F.col("amount")) \
         .otherwise(F.lit(0).cast(MONEY))

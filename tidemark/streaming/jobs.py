@@ -1,9 +1,8 @@
-"""Runs of the streaming ingest over the given tables.
+"""Ingest runs over a folder of tables.
 
-The ingest job appends to a raw log and saves consumer positions; the given
-folder is read-only, so each run first copies ``raw_changes`` (and, when it
-resumes, ``consumer_positions``) into a fresh folder under the shared
-checkpoint folder. The library code then does all the work on that copy.
+The ingest appends to a raw log and saves consumer positions. Each run works on a copy
+of ``raw_changes`` (and, when it resumes, of ``consumer_positions``) in a new folder
+under the shared one, so the tables it reads stay as they are.
 """
 
 from __future__ import annotations
