@@ -37,7 +37,7 @@ PAIRS_PER_ROUND = 2_500
 LEAST_USES = 12            # a pair that occurs less often costs more than it saves
 CACHED = 500_000           # encoded words that a worker process remembers
 
-SPACES = "\t-\r \x85\xa0  -     　"
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the blank before it, or white space. The byte-level tokenizer never joins
 # ids across these borders, so each distinct piece needs encoding only once.
 PIECE = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
