@@ -91,24 +91,40 @@ def fit_vectors(sample: DataFrame, settings: Settings) -> WordVectors:
     words = {r["word"]: i for i, r in enumerate(top)}
     index = _index_vectors(len(words) + settings.hashed, settings)
 
+    gap = np.full(settings.reach, len(index))             # between texts, so that they don't touch
+    padded = np.concatenate([index, np.zeros((1, settings.dims), dtype=np.float32)])
+    columns = [f"d{i}" for i in range(settings.dims)]
+
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(words) + settings.hashed, settings.dims))
+        total = np.zeros((len(words), settings.dims))
+
+        def add(ids: np.ndarray) -> None:
+            own = np.flatnonzero(ids < len(words))         # never within ``reach`` of an end
+            own = own[np.argsort(ids[own], kind="stable")]
+            kinds, starts = np.unique(ids[own], return_index=True)
+            if len(own):
+                around = sum(padded[ids[own + far]] for far in range(-settings.reach, settings.reach + 1) if far)
+                total[kinds] += np.add.reduceat(around, starts, axis=0)
+
         for batch in batches:
+            held, size = [gap], 0
             for text in batch["text"]:
                 ids = np.array(_ids(text, words, settings.hashed), dtype=np.int64)
-                for far in range(1, settings.reach + 1):
-                    np.add.at(total, ids[far:], index[ids[:-far]])
-                    np.add.at(total, ids[:-far], index[ids[far:]])
-        own = total[:len(words)]
-        seen = np.flatnonzero(np.abs(own).sum(axis=1))
+                held += [ids, gap]
+                size += len(ids)
+                if size > 200_000:
+                    add(np.concatenate(held))
+                    held, size = [gap], 0
+            add(np.concatenate(held))
+        seen = np.flatnonzero(np.abs(total).sum(axis=1))
         if len(seen):
-            yield pd.DataFrame({"word": seen, "vector": list(own[seen])})
+            yield pd.DataFrame(total[seen], columns=columns).assign(word=seen)[["word", *columns]]
 
-    gathered = (sample.select("text").mapInPandas(neighbours, "word long, vector array<double>")
-                .select("word", F.posexplode("vector").alias("dim", "value"))
-                .groupBy("word", "dim").agg(F.sum("value").alias("value")).toPandas())
+    gathered = (sample.select("text")
+                .mapInPandas(neighbours, "word long, " + ", ".join(f"{c} double" for c in columns))
+                .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
     around = np.zeros((len(index), settings.dims), dtype=np.float32)
-    around[gathered["word"], gathered["dim"]] = gathered["value"]
+    around[gathered["word"]] = gathered[columns]
     length = np.linalg.norm(around, axis=1, keepdims=True)
     return WordVectors(words, index + 2 * around / np.maximum(length, 1e-6))
 
