@@ -41,3 +41,21 @@ def missing_events(expected: DataFrame, raw: DataFrame) -> DataFrame:
     exp = expected.select("topic", "id").distinct()
     got = arrived(raw).distinct()
     return exp.join(got, ["topic", "id"], "left_anti")
+
+
+# Operations in the log that prove an expected change; a row that was deleted and
+# created again also shows as changed.
+PROOFS = {"c": ("c", "r"), "u": ("u", "c", "r"), "d": ("d",)}
+
+
+def missing_changes(expected: DataFrame, raw: DataFrame, since: DataFrame) -> DataFrame:
+    """Expected changes (``topic, id, op``) that the log doesn't hold yet.
+
+    Only events later than ``since`` (``topic, since``, one row a topic) count."""
+    got = (raw.where(~F.col("is_tombstone"))
+           .join(F.broadcast(since.withColumnRenamed("topic", "_topic")),
+                 (F.col("kafka_topic") == F.col("_topic")) & (F.col("source_ts") > F.col("since")))
+           .select(F.col("kafka_topic").alias("topic"), record_id().alias("id"), F.col("op").alias("_op")).distinct())
+    proven = F.array_compact(F.array(*[F.when(F.col("_op").isin(*ops), F.lit(op)) for op, ops in PROOFS.items()]))
+    return (expected.select("topic", "id", "op").distinct()
+            .join(got.select("topic", "id", F.explode(proven).alias("op")), ["topic", "id", "op"], "left_anti"))

@@ -94,6 +94,23 @@ def restart_backlog(raw: DataFrame, positions: DataFrame, group_id: str) -> Data
                     (F.col("landed_offset") - F.col("saved_offset")).alias("replayed"))
 
 
+def start_positions(records: DataFrame, positions: DataFrame, group_id: str) -> DataFrame:
+    """Where the group's ingest starts in every partition, and how many records it reads.
+
+    That is the saved position, or the earliest record where none is saved or the
+    saved one is older. One row per partition of either input."""
+    saved = (positions.where(F.col("group_id") == F.lit(group_id))
+             .groupBy("topic", "partition").agg(F.max("next_offset").alias("saved_offset")))
+    offsets = records.select("topic", "partition", "offset").dropna().distinct()
+    unread = F.col("saved_offset").isNull() | (F.col("offset") >= F.col("saved_offset"))
+    return (saved.join(offsets, ["topic", "partition"], "full_outer")
+            .groupBy("topic", "partition")
+            .agg(F.max("saved_offset").alias("saved_offset"), F.min("offset").alias("earliest_offset"),
+                 F.count(F.when(unread, F.col("offset"))).alias("to_read"))
+            .select("topic", "partition", "saved_offset", "earliest_offset",
+                    F.greatest("saved_offset", "earliest_offset").alias("start_offset"), "to_read"))
+
+
 def replay_problems(before: DataFrame, after: DataFrame) -> DataFrame:
     """``kafka_topic, kafka_partition, kafka_offset, problem`` after a replay.
 

@@ -8,14 +8,18 @@ filters reach the raw-log scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import capture, decode, lookup, sink
 from tidemark.plans import checks as C
 from tidemark.plans import marts as M
+from tidemark.plans import refresh, reports
 from tidemark.plans import warehouse as W
 from tidemark.plans.models import Models
+from tidemark.plans.reconcile import reconcile
 from tidemark.plans.source_contract import check_source_contract as _source_contract
 from tidemark.session import apply_required_conf, new_work_dir
 from tidemark.sources import read_positions, read_raw, read_records, read_table
@@ -240,6 +244,28 @@ def missing_events(spark, base):
     return lookup.missing_events(expected, raw)
 
 
+def missing_changes(spark, base):
+    """Changes between the two dumps that the raw log lacks."""
+    expected, since = [], []
+    for spec in SHOP_ENTITIES:
+        dump = _dump(spark, base, spec)
+        expected.append(capture.diff_to_changes(dump, spec, OLD_DUMP, NEW_DUMP).where(~F.col("is_tombstone"))
+                        .select("topic", "id", "op"))
+        since.append(capture.dump_of(dump, OLD_DUMP).agg(F.min("dump_at").alias("since"))
+                     .select(F.lit(spec.topic).alias("topic"), "since"))
+    return lookup.missing_changes(reduce(DataFrame.union, expected), _raw(spark, base), reduce(DataFrame.union, since))
+
+
+def ingest_start_positions(spark, base):
+    return sink.start_positions(_records(spark, base), read_positions(spark, base), INGEST_GROUP)
+
+
+def reconcile_source_dumps(spark, base):
+    """Rows on which the source dumps and the change log disagree."""
+    return reduce(DataFrame.union, [
+        reconcile(W.events(_raw(spark, base, spec), spec), _dump(spark, base, spec), spec) for spec in SHOP_ENTITIES])
+
+
 def _record_table(spark, name: str) -> str:
     return f"{new_work_dir(spark, 'records')}/{name}"
 
@@ -275,6 +301,24 @@ def diff_to_changes(spark, base):
     return out
 
 
+# --- reports on orders and customers -------------------------------------------
+
+def order_lifecycle(spark, base): return reports.order_lifecycle(W.events(_raw(spark, base, ORDERS), ORDERS))
+def customer_cohorts(spark, base): return reports.customer_cohorts(W.current(_raw(spark, base, ORDERS), ORDERS))
+
+
+# --- refresh of the marts ---------------------------------------------------------
+
+def refresh_warehouse(spark, base):
+    """Build the marts from the raw log, append the new change records to it, bring
+    the marts up to date, and count what changed in each."""
+    raw, folder = _raw(spark, base), new_work_dir(spark, "marts")
+    old = refresh.build_marts(raw, f"{folder}/old")
+    new = append_raw(spark, base)
+    log = raw.unionByName(new, allowMissingColumns=True)
+    return refresh.changes_per_mart(refresh.refresh_marts(old, log, new, f"{folder}/new"))
+
+
 # --- full refresh -------------------------------------------------------------
 
 def build_warehouse(spark, base):

@@ -95,6 +95,16 @@ def resume_from_kafka(spark: SparkSession, bootstrap_servers: str, partitions: d
     return start_ingest(records, paths, group_id, resume=False, **options)
 
 
+def ingest_from(spark: SparkSession, bootstrap_servers: str, starts: DataFrame, paths: IngestPaths,
+                group_id: str = INGEST_GROUP, **options) -> StreamingQuery:
+    """Start the ingest from ``start_positions``, which name every partition of the topics."""
+    offsets: dict[str, dict[str, int]] = {}
+    for r in starts.select("topic", "partition", "start_offset").collect():        # one row a partition
+        offsets.setdefault(r["topic"], {})[str(r["partition"])] = -2 if r["start_offset"] is None else r["start_offset"]
+    records = kafka_records(spark, bootstrap_servers, list(offsets), json.dumps(offsets))
+    return start_ingest(records, paths, group_id, resume=False, **options)
+
+
 # --- tables ------------------------------------------------------------------
 
 def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
