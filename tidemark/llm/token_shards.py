@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -35,12 +36,13 @@ BLOCK_TOKENS = 1_000_000   # a block ends with the document that reaches this
 ROUNDS = 6
 PAIRS_PER_ROUND = 2_500
 LEAST_USES = 12            # a pair that occurs less often costs more than it saves
-CACHED = 500_000           # encoded words that a worker process remembers
+CACHED = 800_000           # encoded pieces that a worker process remembers
 
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the blank before it, or white space. The byte-level tokenizer never joins
 # ids across these borders, so each distinct piece needs encoding only once.
 PIECE = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+PLAIN_WORD = re.compile(" ?[a-zA-ZÀ-ÖØ-öø-ɏ]+").fullmatch        # Latin letters alone
 
 BLOCKS = ("shard long, block int, doc_ids array<long>, n_tokens array<long>, n_symbols array<int>, "
           "rules binary, rule_tokens binary, symbols binary")
@@ -49,42 +51,36 @@ _encoders: dict[str, "Encoder"] = {}       # one for each tokenizer file and wor
 
 
 class Encoder:
-    """Encodes texts to little-endian uint32 ids."""
+    """Encodes texts to little-endian uint32 ids and remembers the pieces they are made of.
+
+    Half of the ``CACHED`` pieces are those met last. When they are full, they take the
+    place of the earlier half, from which pieces return once they are used again."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True     # their names in a text are ordinary text
-        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        # The tokenizer would not split plain words further, so they skip its search for borders.
+        self.for_words = Tokenizer(self.tokenizer.model)
+        self.for_words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-        return np.array(encoded.ids, dtype="<u4")
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, words many at a time with line feeds between them."""
-        words = [p for p in pieces if not p.isspace()]
-        for piece in pieces:
-            if piece.isspace():
-                self.known[piece] = self._ids(piece).tobytes()
-        for i in range(0, len(words), 4000):
-            some = words[i:i + 4000]
-            ids = self._ids("\n".join(some))
-            cuts = [-1, *np.flatnonzero(ids == self.line_feed[0]).tolist(), len(ids)]
-            raw = ids.tobytes()
-            for word, a, b in zip(some, cuts, cuts[1:]):
-                self.known[word] = raw[4 * a + 4:4 * b]
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [PIECE.findall(t) for t in texts]
         distinct = set().union(*split)
-        new = [p for p in distinct if p not in self.known]
-        if len(self.known) + len(new) > CACHED:
-            self.known.clear()
-            new = list(distinct)
-        self._learn(new)
+        if len(self.known) > CACHED // 2:
+            self.known, self.earlier = {}, self.known
+        words, others = [], []
+        for piece in distinct.difference(self.known):
+            if piece in self.earlier:
+                self.known[piece] = self.earlier[piece]
+            else:
+                (words if PLAIN_WORD(piece) else others).append(piece)
+        for tokenizer, new in ((self.for_words, words), (self.tokenizer, others)):
+            for piece, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[piece] = array("I", encoded.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
@@ -115,8 +111,9 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         slot = lambda p: (p * np.uint32(2654435761)) >> np.uint32(12)
         table = np.full(1 << 20, -1, dtype=np.int32)
         table[slot(chosen)[::-1]] = np.arange(len(chosen))[::-1]
-        rule = table[slot(pairs)]
-        at = np.flatnonzero((rule >= 0) & (chosen[rule] == pairs) & ~last[:-1])
+        rule = table.take(slot(pairs))
+        at = np.flatnonzero(rule >= 0)
+        at = at[(chosen[rule[at]] == pairs[at]) & ~last[at]]
         # Of overlapping pairs in a row, every other one is replaced.
         starts = np.diff(at, prepend=-2) != 1
         at = at[(at - at[starts][np.cumsum(starts) - 1]) % 2 == 0]
@@ -190,8 +187,8 @@ def _write_blocks(path: str):
         end = np.array([END_ID], dtype="<u4").tobytes()
         shard, number, doc_ids, encoded, held = 0, 0, [], [], 0
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                some = batch.iloc[i:i + 500]
+            for i in range(0, len(batch), 200):
+                some = batch.iloc[i:i + 200]
                 shard = int(some["shard"].iloc[0])
                 texts = encoder(path).encode([t or "" for t in some["text"]])
                 for doc_id, named, ids in zip(some["doc_id"], some["named"], texts):
