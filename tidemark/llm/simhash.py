@@ -11,7 +11,10 @@ and takes both to the same leaf without any copies. Leaves are searched in paral
 all bits. A leaf that holds too many is split further by full distance: by the triangle
 inequality two linked fingerprints differ in their distance to the vantage point by at
 most the radius, so those next to the border are searched on both sides and the rest of
-the other branch is pruned. Connected components join the findings.
+the other branch is pruned. In a dense group most fingerprints lie next to any border, so
+it is searched unsplit. Its size has no limit: a leaf too large for one task is dealt into
+blocks, and each pair of blocks is a search of its own. Connected components join the
+findings.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ SEED = 42
 SAMPLE = 65_536        # fingerprints that shape the tree; they decide no link
 LEAF = 4_096           # distinct fingerprints a leaf is meant to hold
 MOST_LEAVES = 16_384   # of a tree; larger inputs split further inside the leaves' tasks
+BLOCK = 32_768         # fingerprints of a block; a search takes two blocks at most
+MOST_TASKS = 16_384    # for the searches of pairs of blocks
 
 
 def _shingle_hashes(text: str | None, size: int) -> list[int]:
@@ -105,7 +110,10 @@ def _sides(distance: np.ndarray, near: int, radius: int) -> tuple[np.ndarray, np
 
 
 def _border(codes: np.ndarray, radius: int, draw) -> tuple[np.uint64, int] | None:
-    """A vantage point and a distance that split the codes with little to copy."""
+    """A vantage point and a distance that split the codes with little to copy.
+
+    None if no split saves a quarter of the comparisons, which grow with the square of a
+    side. So copies can't pile up from split to split."""
     best = None
     for point in draw.choice(codes, min(12, len(codes)), replace=False):
         counts = np.bincount(distances(codes, point), minlength=66)
@@ -116,7 +124,7 @@ def _border(codes: np.ndarray, radius: int, draw) -> tuple[np.uint64, int] | Non
             near_side, far_side = _sides(np.arange(66), near, radius)
             sizes = counts[near_side].sum(), counts[far_side].sum()
             cost = sizes[0] ** 2 + sizes[1] ** 2
-            if max(sizes) < len(codes) and (best is None or cost < best[0]):
+            if cost <= 0.75 * len(codes) ** 2 and (best is None or cost < best[0]):
                 best = cost, point, near
     return best and best[1:]
 
@@ -155,9 +163,9 @@ def route(tree, codes: np.ndarray) -> np.ndarray:
 def links(codes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.uint64]]:
     """Groups of linked codes among distinct ``codes``, each with one member as its root.
 
-    Large sets are split by distance, where a pair meets on at least one side. A
-    search from each code looks only at those not yet reached, so a dense group costs
-    no more than its size and no list of pairs arises."""
+    Large sets are split by distance, where a pair meets on at least one side, if that
+    saves comparisons. A search from each code looks only at those not yet reached, so
+    no list of pairs arises."""
     if len(codes) > 2 * LEAF and (border := _border(codes, radius, np.random.default_rng(len(codes)))):
         for side in _sides(distances(codes, border[0]), border[1], radius):
             yield from links(codes[side], radius)
@@ -177,8 +185,11 @@ def links(codes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.uint6
             yield np.concatenate(group), root
 
 
-def _linked_pairs(codes: DataFrame, radius: int) -> DataFrame:
-    """Pairs (a, b) of linked fingerprints whose connected components are all groups."""
+def _searches(codes: DataFrame, radius: int) -> DataFrame:
+    """Which fingerprints are searched together: those that agree in tree, leaf, low and high.
+
+    Two linked fingerprints meet in at least one search. ``low`` and ``high`` are the two
+    blocks of a large leaf; a leaf for a single search has only block 0."""
     total = codes.count()
     leaves = min(MOST_LEAVES, max(1, round(total / LEAF)))
     sampled = codes.where(F.pmod(F.xxhash64("code", F.lit(1)), F.lit(1 << 30))
@@ -187,14 +198,41 @@ def _linked_pairs(codes: DataFrame, radius: int) -> DataFrame:
     masks = [np.uint64(sum(1 << bit for bit in range(i, 64, radius + 1))) for i in range(radius + 1)]
     trees = [grow(sample & mask, leaves) for mask in masks]
 
+    def blocks_of(tree, mask) -> np.ndarray:
+        """The number of blocks of each leaf, by its share of the sample."""
+        sizes = np.bincount(route(tree, sample & mask), minlength=1) * (total / max(len(sample), 1))
+        return np.where(sizes <= 2 * BLOCK, 1, np.ceil(sizes / BLOCK)).astype(np.int64)
+
+    blocks = [blocks_of(tree, mask) for tree, mask in zip(trees, masks)]
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch["code"].to_numpy(dtype=np.int64).view(np.uint64)
-            for number, (tree, mask) in enumerate(zip(trees, masks)):
-                yield pd.DataFrame({"tree": number, "leaf": route(tree, own & mask), "code": batch["code"]})
+            mixed = batch["mixed"].to_numpy(dtype=np.int64)
+            for number, (tree, mask, counts) in enumerate(zip(trees, masks, blocks)):
+                leaf = route(tree, own & mask)
+                count = counts[leaf]
+                block = mixed % count
+                for step in range(1, max(2, count.max(initial=1))):     # a block meets every other one
+                    rows = np.flatnonzero((count > step) | (step == 1))
+                    other = (block[rows] + step) % count[rows]
+                    yield pd.DataFrame({"tree": number, "leaf": leaf[rows], "low": np.minimum(block[rows], other),
+                                        "high": np.maximum(block[rows], other), "code": own[rows].view(np.int64)})
+
+    sent = (codes.select("code", F.xxhash64("code").alias("mixed"))
+            .mapInPandas(send, "tree int, leaf long, low long, high long, code long"))
+    pairs = int(sum((count * (count - 1) // 2).sum() for count in blocks))
+    if pairs:              # these take long for their few bytes, so Spark must not merge their tasks
+        usual = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sent = sent.repartition(max(usual, min(pairs, MOST_TASKS)), "tree", "leaf", "low", "high")
+    return sent
+
+
+def _linked_pairs(codes: DataFrame, radius: int) -> DataFrame:
+    """Pairs (a, b) of linked fingerprints whose connected components are all groups."""
 
-    def search(leaf: pd.DataFrame) -> pd.DataFrame:
-        own = np.unique(leaf["code"].to_numpy(dtype=np.int64)).view(np.uint64)
+    def search(together: pd.DataFrame) -> pd.DataFrame:
+        own = np.unique(together["code"].to_numpy(dtype=np.int64)).view(np.uint64)
         found = list(links(own, radius))
         if not found:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -202,8 +240,8 @@ def _linked_pairs(codes: DataFrame, radius: int) -> DataFrame:
                              "b": np.repeat(np.array([r for _, r in found], dtype=np.uint64),
                                             [len(g) for g, _ in found]).view(np.int64)})
 
-    return (codes.mapInPandas(send, "tree int, leaf long, code long")
-            .groupBy("tree", "leaf").applyInPandas(search, "a long, b long").distinct())
+    return (_searches(codes, radius).groupBy("tree", "leaf", "low", "high")
+            .applyInPandas(search, "a long, b long").distinct())
 
 
 def components(pairs: DataFrame) -> DataFrame:
