@@ -27,8 +27,9 @@ PIECE = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 
 @dataclass(frozen=True)
 class Settings:
-    sample: int = 20_000        # labelled texts that everything is fitted to, at most
+    sample: int = 20_000        # labelled texts that the network is fitted to, at most
     words: int = 20_000         # frequent words with a vector of their own
+    counted: int = 500_000      # different words that a task counts before it hands them on
     hashed: int = 8_192         # index vectors that all other words share
     dims: int = 32
     nonzero: int = 4            # entries of an index vector that are not 0
@@ -75,18 +76,21 @@ def _ids(text: str | None, words: dict[str, int], hashed: int) -> list[int]:
             for p in PIECE.findall(text or "")]
 
 
-def fit_vectors(sample: DataFrame, settings: Settings) -> WordVectors:
-    """Random indexing over the texts of ``sample``; sums are made across partitions."""
+def fit_vectors(docs: DataFrame, settings: Settings) -> WordVectors:
+    """Random indexing over the texts of ``docs``; sums are made across partitions."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
                 seen.update(PIECE.findall(text or ""))
+                if len(seen) > settings.counted:
+                    yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+                    seen.clear()
         if seen:
             yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
-    top = (sample.select("text").mapInPandas(count, "word string, n long").groupBy("word")
+    top = (docs.select("text").mapInPandas(count, "word string, n long").groupBy("word")
            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(settings.words).collect())
     words = {r["word"]: i for i, r in enumerate(top)}
     index = _index_vectors(len(words) + settings.hashed, settings)
@@ -120,7 +124,7 @@ def fit_vectors(sample: DataFrame, settings: Settings) -> WordVectors:
         if len(seen):
             yield pd.DataFrame(total[seen], columns=columns).assign(word=seen)[["word", *columns]]
 
-    gathered = (sample.select("text")
+    gathered = (docs.select("text")
                 .mapInPandas(neighbours, "word long, " + ", ".join(f"{c} double" for c in columns))
                 .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
     around = np.zeros((len(index), settings.dims), dtype=np.float32)
@@ -187,7 +191,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, settings: Settings) -> Network:
 
 
 def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()):
-    """Fit word vectors and network to a bounded sample of the labelled texts.
+    """Fit word vectors to all texts, and the network to a bounded sample of the labelled ones.
 
     ``labels`` has doc_id and quality (0 or 1; other rows are left out). Returns None
     when no labelled text exists."""
@@ -198,7 +202,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()):
                      .join(F.broadcast(chosen), "doc_id"), "quality-sample")   # ``sample`` rows at most
     if sample.isEmpty():
         return None
-    vectors = fit_vectors(sample, settings)
+    vectors = fit_vectors(docs, settings)
     dims = 2 * settings.dims + 1
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
