@@ -6,18 +6,20 @@ Each function takes the session and the folder that holds the Parquet tables.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (decontaminate, exact_dedup, hmm, language, line_chunks, mixing, quality,
-                          sharding, simhash, token_shards)
-from tidemark.llm.common import id_remainder, read_documents
+                          sharding, simhash, token_shards, vector_codes, whitening, word_bpe)
+from tidemark.llm.common import id_remainder, join_by, read_documents, written
 from tidemark.session import new_work_dir
 from tidemark.sources import read_table
 
 NEAR_SHINGLE, NEAR_BITS = 3, 3
 SHARDS = 8
+MOST_LABELS = 1_000_000        # labels whose sums are sent to every task; more are joined
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,3 +87,35 @@ def byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without passages of several lines that occur elsewhere before."""
     return line_chunks.remove_repeated(read_documents(spark, sf_dir))
+
+
+def word_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode all documents to word-piece ids, decode them again and sum up both."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = word_bpe.encode(read_documents(spark, sf_dir).select("doc_id", "text"), path).drop("text")
+    return word_bpe.decode(ids, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's place along the four leading components, one row for each of them."""
+    rows, model = whitening.whiten(read_table(spark, sf_dir, "embeddings"))
+    shares = [] if model is None else (model.variances / model.total_variance).tolist()
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"),
+                    F.lit(model.count if model else 0).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "at").alias("explained"),
+                    F.lit(model.identity_error if model else None).cast("double").alias("identity_error")))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str, most_labels: int = MOST_LABELS) -> DataFrame:
+    """Every embedding as four bytes of code, with the error this makes, also added up by label."""
+    codes, codebooks = vector_codes.compress(read_table(spark, sf_dir, "embeddings"))
+    codes = written(codes, "vector-codes")
+    sums = written(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    sums = F.broadcast(sums) if sums.count() <= most_labels else sums
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return join_by(codes, sums, "label").select("vec_id", "code", "error", "label_error",
+                                                F.lit(digest).alias("codebooks_sha256"))
