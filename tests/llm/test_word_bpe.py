@@ -47,6 +47,7 @@ def test_round_trip(spark, library):
     for i, text in enumerate(given):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert rows[i].ids == ids and rows[i].decoded == library.decode(ids, skip_special_tokens=False)
+    assert sorted(word_bpe.encode_and_decode(docs, PATH).collect()) == sorted(rows.values())
     assert word_bpe.encode(docs.limit(0), PATH).count() == 0
 
 

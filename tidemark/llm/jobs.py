@@ -92,8 +92,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode all documents to word-piece ids, decode them again and sum up both."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    ids = word_bpe.encode(read_documents(spark, sf_dir).select("doc_id", "text"), path).drop("text")
-    return word_bpe.decode(ids, path).select(
+    return word_bpe.encode_and_decode(read_documents(spark, sf_dir).select("doc_id", "text"), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

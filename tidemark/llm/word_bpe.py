@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,8 @@ from tidemark.llm.common import with_columns
 
 NO_PAIR = np.int32(2**31 - 1)      # the rank of two symbols that never merge
 CACHED = 600_000                   # encoded parts that a worker process remembers
-AT_ONCE = 4_000_000                # leaves of the trees that are merged together
+AT_ONCE = 1_000_000                # leaves of the trees that are merged together
+TEXT_AT_ONCE = 4_000_000           # characters that are split into parts together
 
 # Latin letters with punctuation behind them. The tokenizer splits such a part just there.
 PLAIN = re.compile("([a-zß-öø-ɏ]*)([.,;:!?]*)").fullmatch
@@ -117,12 +119,16 @@ class WordBpe:
                 or any(t[k] for t in special for k in ("single_word", "lstrip", "rstrip", "normalized"))
                 or self.pieces("a \n bé,;") != ["a", "bÃ©", ",;"]):
             raise ValueError(f"{path} is not a byte-pair tokenizer of words that drops white space")
-        self.letters = byte_letters()
-        self.vocab, self.end = model["vocab"], model.get("end_of_word_suffix") or ""
+        vocab, end = model["vocab"], model.get("end_of_word_suffix") or ""
+        letters = byte_letters()
+        self.byte_of = {ord(letter): byte for byte, letter in letters.items()}
+        # The ids of a byte within a word and at its end.
+        self.inside = np.array([vocab[letters[b]] for b in range(256)], dtype=np.int32)
+        self.at_end = np.array([vocab[letters[b] + end] for b in range(256)], dtype=np.int32)
         rules = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            rules[self.vocab[left] << 32 | self.vocab[right]] = (rank, self.vocab[left + right])
+            rules[vocab[left] << 32 | vocab[right]] = (rank, vocab[left + right])
         self.pairs = np.array(sorted(rules), dtype=np.int64)
         self.ranks = np.array([rules[p][0] for p in self.pairs.tolist()], dtype=np.int32)
         self.results = np.zeros(len(model["merges"]), dtype=np.int32)
@@ -131,7 +137,7 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in special}
         names = sorted(self.special, key=len, reverse=True)             # of several at one place the longest
         self.names = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
-        self.token = {i: t for t, i in (self.vocab | self.special).items()}
+        self.token = {i: t for t, i in (vocab | self.special).items()}
         self.known: dict[bytes, bytes] = {}         # ids as 32-bit integers
 
     def normal(self, text: str) -> str:
@@ -141,36 +147,39 @@ class WordBpe:
         """The words of a text, a letter for each byte."""
         return [word for word, _ in self.splitter.pre_tokenize_str(self.normal(text))]
 
-    def words_of(self, parts: list[str]) -> list[list[str]]:
+    def in_bytes(self, words: list[str]) -> list[bytes]:
+        return [word.translate(self.byte_of).encode("latin-1") for word in words]
+
+    def words_of(self, parts: list[str]) -> list[list[bytes]]:
         """The words of each part between white space."""
         together = " ".join(parts)
         normal = self.normal(together).split(" ")
         if RARE_SPACE.search(together) or len(normal) != len(parts):
-            return [self.pieces(part) for part in parts]
+            return [self.in_bytes(self.pieces(part)) for part in parts]
         out = []
         for part in normal:
-            plain = PLAIN(part)
-            if not plain:
-                out.append([word for word, _ in self.splitter.pre_tokenize_str(part)])
-            elif part.isascii():
-                out.append([word for word in plain.groups() if word])
+            if part.isalpha() and part.isascii():
+                out.append([part.encode()])
+            elif plain := PLAIN(part):
+                out.append([word.encode() for word in plain.groups() if word])
             else:
-                out.append([word.encode().decode("latin-1").translate(self.letters) for word in plain.groups() if word])
+                out.append(self.in_bytes([word for word, _ in self.splitter.pre_tokenize_str(part)]))
         return out
 
-    def merge_words(self, words: list[str]) -> dict[str, bytes]:
+    def merge_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         """The ids of each word, as 32-bit integers."""
-        spelled = [[i for i in map(self.vocab.get, [*w[:-1], w[-1] + self.end]) if i is not None] for w in words]
-        sizes = np.fromiter(map(len, spelled), dtype=np.int64, count=len(words))
-        out = dict.fromkeys(words, b"")
-        leaves_of = np.where(sizes, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), 0)
-        for leaves in np.unique(leaves_of[sizes > 0]).tolist():
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        out = {}
+        leaves_of = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
+        for leaves in np.unique(leaves_of).tolist():
             alike = np.flatnonzero(leaves_of == leaves)
             step = max(1, AT_ONCE // leaves)
             for rows in (alike[i:i + step] for i in range(0, len(alike), step)):
                 table = np.full((len(rows), leaves), -1, dtype=np.int32)
-                table[np.arange(leaves) < sizes[rows, None]] = np.fromiter(
-                    chain.from_iterable(spelled[r] for r in rows), dtype=np.int32, count=int(sizes[rows].sum()))
+                spelled = np.frombuffer(b"".join([words[r] for r in rows.tolist()]), dtype=np.uint8)
+                symbols, last = self.inside[spelled], np.cumsum(sizes[rows]) - 1
+                symbols[last] = self.at_end[spelled[last]]
+                table[np.arange(leaves) < sizes[rows, None]] = symbols
                 table = merged(table, sizes[rows], self.pairs, self.ranks, self.results)
                 left = table >= 0
                 ids, start = table[left].tobytes(), 0
@@ -191,6 +200,15 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; names of special tokens in a text become their ids."""
+        out, start, size = [], 0, 0
+        for i, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= TEXT_AT_ONCE or i == len(texts):
+                out += self._encode(texts[start:i])
+                start, size = i, 0
+        return out
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         # Every second segment is the name of a special token.
         segments = [self.names.split(t) if self.names else [t] for t in texts]
         split = [[s.encode().split() for s in own[::2]] for own in segments]
@@ -215,23 +233,37 @@ def tokenizer(path: str) -> WordBpe:
     return _loaded[path]
 
 
+def _ids(batch: pa.RecordBatch, text: str, path: str) -> tuple[list[np.ndarray], pa.Array]:
+    encoded = tokenizer(path).encode([t or "" for t in batch[text].to_pylist()])
+    ends = np.cumsum([0, *map(len, encoded)])
+    flat = np.concatenate([np.zeros(0, dtype=np.int32), *encoded])
+    return encoded, pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(flat))
+
+
+def _texts(lists: Iterable[list[int] | None], path: str) -> pa.Array:
+    return pa.array([tokenizer(path).decode(own or []) for own in lists], type=pa.string())
+
+
 def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each text in a column ``ids``.
 
     ``path`` names the tokenizer's file, which every executor must have. A null or empty
     text has no ids. Texts of any length are encoded whole, repeated rows stay, an empty
     table gives an empty one, and a column that is named like ``ids`` is replaced."""
-
-    def make(texts: pa.Array) -> pa.Array:
-        encoded = tokenizer(path).encode([t or "" for t in texts.to_pylist()])
-        ends = np.cumsum([0, *map(len, encoded)])
-        return pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()),
-                                        pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *encoded])))
-
-    return with_columns(docs, {ids: "array<int>"}, lambda batch: [make(batch[text])])
+    return with_columns(docs, {ids: "array<int>"}, lambda batch: [_ids(batch, text, path)[1]])
 
 
 def decode(encoded: DataFrame, path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``encoded`` with the text of its token ids in a column ``text``; null ids give an empty text."""
-    return with_columns(encoded, {text: "string"}, lambda batch: [pa.array(
-        [tokenizer(path).decode(own or []) for own in batch[ids].to_pylist()], type=pa.string())])
+    return with_columns(encoded, {text: "string"}, lambda batch: [_texts(batch[ids].to_pylist(), path)])
+
+
+def encode_and_decode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Both of the above in one pass, which needs half as many Python workers."""
+
+    def make(batch: pa.RecordBatch) -> list[pa.Array]:
+        encoded, lists = _ids(batch, text, path)
+        return [lists, _texts(map(np.ndarray.tolist, encoded), path)]
+
+    return with_columns(docs, {ids: "array<int>", decoded: "string"}, make)
