@@ -9,6 +9,7 @@ from tidemark.operators.decode import decode_changes, decode_keys, invalid_chang
 from tidemark.spec import RECORD_SCHEMA
 
 TOPIC = "shopdb.public.products"
+FIRST, LAST = -62_135_596_800_000_000, 253_402_300_799_999_999       # microseconds of the years 1 to 9999
 
 
 def key(i=42):
@@ -49,6 +50,10 @@ def test_each_rule_gives_its_reason(spark):
         (TOPIC, 0, 15, key(), envelope(ts_us="12")),               # bad_processed_ts
         (TOPIC, 0, 116, key(), envelope(source={"ts_us": 1.0})),    # bad_source_ts: written with decimals
         (TOPIC, 0, 117, key(), envelope(ts_us=100.0)),              # bad_processed_ts: the same
+        # One microsecond before the year 1 and after the year 9999, and more than 64 bits.
+        *[(TOPIC, 1, i, key(), envelope(source={"ts_us": n})) for i, n in ((200, FIRST - 1), (201, LAST + 1), (202, 10**25))],
+        *[(TOPIC, 1, i, key(), envelope(ts_us=n)) for i, n in ((210, FIRST - 1), (211, LAST + 1), (212, 10**25))],
+        (TOPIC, 0, 213, key(), envelope(source={"ts_us": FIRST}, ts_us=LAST)),     # valid: the limits
         (TOPIC, 0, 16, key(), good),                               # valid
         (TOPIC, 0, 17, None, good),                                # valid: NULL key
         (TOPIC, 0, 18, key(), None),                               # valid tombstone
@@ -60,9 +65,10 @@ def test_each_rule_gives_its_reason(spark):
         6: "bad_value", 7: "bad_value", 8: "bad_value", 9: "bad_op", 10: "bad_source",
         11: "bad_source", 12: "bad_source_ts", 13: "bad_source_ts", 14: "bad_source_ts",
         15: "bad_processed_ts", 116: "bad_source_ts", 117: "bad_processed_ts",
+        **dict.fromkeys((200, 201, 202), "bad_source_ts"), **dict.fromkeys((210, 211, 212), "bad_processed_ts"),
     }
     decoded = decode_changes(records(spark, rows))
-    assert sorted(r["kafka_offset"] for r in decoded.collect()) == [16, 17, 18, 19]
+    assert sorted(r["kafka_offset"] for r in decoded.select("kafka_offset").collect()) == [16, 17, 18, 19, 213]
 
 
 def test_decoded_fields(spark):

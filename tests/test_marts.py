@@ -133,6 +133,7 @@ def test_the_build_fails_on_violations_alone(spark, tmp_path):
     raw = spark.createDataFrame(log.rows, RAW_SCHEMA)
     bounds = SeedBounds(customers=1, products=1, orders=2)
     report = build_warehouse(raw, str(tmp_path / "clean"), on_violation="fail", bounds=bounds)
-    assert report.where("layer = 'check' and rows > 0").count() == 0
+    assert report.where("kind = 'check'").select("rows", "status").distinct().collect() == [(0, "passed")]
+    assert report.where("kind = 'model' and status = 'written'").count() == 21
     with pytest.raises(QualityGateError, match="check_row_count"):
         build_warehouse(raw, str(tmp_path / "other"), on_violation="fail", bounds=SeedBounds(customers=3, products=1, orders=2))

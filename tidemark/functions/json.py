@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Variant type names that represent a JSON integer (no fraction, no exponent).
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# The first and last microsecond of the years 1 to 9999, in UTC, since 1970.
+FIRST_MICROS, LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
+
 
 def parse(text: Column) -> Column:
     """VARIANT for JSON text, NULL when the text is not JSON."""
@@ -43,20 +46,19 @@ def is_object(v: Column) -> Column:
     return F.coalesce(probe.isNotNull(), F.lit(False))
 
 
-def is_integer_or_null(v: Column, text: Column, path: str) -> Column:
-    """True when ``v`` is absent, JSON null or a JSON integer (booleans, strings and
-    fractions are not integers).
+def is_instant_or_null(v: Column, text: Column, path: str) -> Column:
+    """True when ``v`` is absent, JSON null or a JSON integer that is, as microseconds
+    since 1970, an instant of the years 1 to 9999 (booleans, strings and fractions are
+    not integers).
 
     A VARIANT drops the zeros of ``1.0``, so a number without decimals is also looked
     up as it is written, at ``path`` of the JSON ``text``."""
     kind = F.schema_of_variant(v)
-    return (
-        v.isNull()
-        | F.is_variant_null(v)
-        | kind.isin(*_INTEGER_KINDS)
-        | (kind.rlike(r"^DECIMAL\(\d+,0\)$")
-           & F.coalesce(F.get_json_object(text, path).rlike(r"^-?\d+$"), F.lit(False)))
-    )
+    whole = kind.isin(*_INTEGER_KINDS) | (
+        kind.rlike(r"^DECIMAL\(\d+,0\)$")
+        & F.coalesce(F.get_json_object(text, path).rlike(r"^-?\d+$"), F.lit(False)))
+    inside = F.coalesce(get_as(v, "$", "bigint").between(FIRST_MICROS, LAST_MICROS), F.lit(False))
+    return v.isNull() | F.is_variant_null(v) | (whole & inside)
 
 
 def to_text(v: Column) -> Column:

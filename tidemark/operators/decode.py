@@ -17,7 +17,7 @@ Rejection rules, first failure wins:
 4. ``bad_op``: ``payload.op`` is not one of ``c``, ``u``, ``d``, ``r``.
 5. ``bad_source``: ``payload.source`` is not an object.
 6. ``bad_source_ts``: ``payload.source.ts_us`` is present, non-null and not a JSON
-   integer; 7. ``bad_processed_ts``: the same for ``payload.ts_us``.
+   integer, or lies outside the years 1 to 9999; 7. ``bad_processed_ts``: the same for ``payload.ts_us``.
 """
 
 from __future__ import annotations
@@ -57,9 +57,9 @@ def _reason() -> Column:
         .when(~J.is_object(vp), F.lit("bad_value"))
         .when(~op_ok, F.lit("bad_op"))
         .when(~J.is_object(J.get(vp, "$.source")), F.lit("bad_source"))
-        .when(~J.is_integer_or_null(J.get(vp, "$.source.ts_us"), text, "$.payload.source.ts_us"),
+        .when(~J.is_instant_or_null(J.get(vp, "$.source.ts_us"), text, "$.payload.source.ts_us"),
               F.lit("bad_source_ts"))
-        .when(~J.is_integer_or_null(J.get(vp, "$.ts_us"), text, "$.payload.ts_us"),
+        .when(~J.is_instant_or_null(J.get(vp, "$.ts_us"), text, "$.payload.ts_us"),
               F.lit("bad_processed_ts"))
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,11 +40,14 @@ def repeated_values(df: DataFrame, model: str, column: str) -> DataFrame:
                     F.col("count").alias("occurrences")))
 
 
+def is_unexpected(column: str, allowed: Sequence) -> Column:
+    return F.col(column).isNotNull() & ~F.col(column).isin(list(allowed))
+
+
 def unexpected_values(df: DataFrame, model: str, column: str, allowed: Sequence) -> DataFrame:
     """``model, column, value, occurrences`` for non-NULL values outside ``allowed``."""
-    c = F.col(column)
-    return (df.where(c.isNotNull() & ~c.isin(list(allowed)))
-            .groupBy(c.cast("string").alias("value")).count()
+    return (df.where(is_unexpected(column, allowed))
+            .groupBy(F.col(column).cast("string").alias("value")).count()
             .select(F.lit(model).alias("model"), F.lit(column).alias("column"), "value",
                     F.col("count").alias("occurrences")))
 
@@ -78,33 +81,36 @@ def not_one_current(dim: DataFrame, key: str) -> DataFrame:
             .select("id", "current_versions"))
 
 
+def is_flag_mismatch() -> Column:
+    return F.col("is_current") == F.col("valid_to").isNotNull()
+
+
 def current_flag_mismatch(dim: DataFrame, key: str, sk: str) -> DataFrame:
     """``id, sk, is_current, valid_to`` where the flag disagrees with an open interval."""
-    bad = (F.col("is_current") & F.col("valid_to").isNotNull()) | \
-          (~F.col("is_current") & F.col("valid_to").isNull())
-    return dim.where(bad).select(F.col(key).alias("id"), F.col(sk).alias("sk"), "is_current",
-                                 "valid_to")
+    return dim.where(is_flag_mismatch()).select(F.col(key).alias("id"), F.col(sk).alias("sk"),
+                                                "is_current", "valid_to")
 
 
 def not_contiguous(dim: DataFrame, key: str, sk: str) -> DataFrame:
     """``id, sk, valid_from, valid_to, next_valid_from``: versions whose end differs,
-    NULL-safely, from the start of the next version ordered by ``valid_from``.
+    NULL-safely, from the start of the next version.
 
-    The window is per key; callers with very hot keys can order by the
-    ``with_neighbors`` operator instead (same result).
-    """
+    Versions are ordered by ``valid_from``, then ``valid_to``, NULLs last in both."""
     from tidemark.operators.sequence import NEXT, with_neighbors
     df = dim.select(F.col(key).alias("id"), F.col(sk).alias("sk"), "valid_from", "valid_to")
-    df = with_neighbors(df, ["id"], ["valid_from", "sk"], ["valid_from"], prev=False, next_=True)
+    df = with_neighbors(df, ["id"], ["valid_from", "valid_to", "sk"], ["valid_from"], prev=False, next_=True)
     nxt = F.col(f"{NEXT}.valid_from")
     return (df.where(~F.col("valid_to").eqNullSafe(nxt))
             .select("id", "sk", "valid_from", "valid_to", nxt.alias("next_valid_from")))
 
 
+def is_non_positive() -> Column:
+    return F.col("valid_to") <= F.col("valid_from")
+
+
 def non_positive_interval(dim: DataFrame, key: str, sk: str) -> DataFrame:
     """``id, sk, valid_from, valid_to`` with ``valid_to <= valid_from``."""
-    return (dim.where(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from")))
-            .select(F.col(key).alias("id"), F.col(sk).alias("sk"), "valid_from", "valid_to"))
+    return dim.where(is_non_positive()).select(F.col(key).alias("id"), F.col(sk).alias("sk"), "valid_from", "valid_to")
 
 
 def calendar_gaps(calendar: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ layer's stage rather than the whole lineage. It then runs the check suite over
 the written tables and, by default, fails when any check finds violations.
 
 ``quality_report`` runs the whole suite and returns one row per check with its
-violation count; a check with no violations is still reported.
+violation count; a check with no violations is still reported. Rules on single rows are
+counted while the tables are written, so only the other checks read them again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.quality import union_all
@@ -61,54 +62,65 @@ SIZE_CHECKS = {"check_row_count", "check_items_per_order", "check_payment_attemp
                "check_orders_per_customer"}
 
 
-def quality_report(m: Models, extra: dict[str, DataFrame] | None = None,
-                   bounds: C.SeedBounds = C.SEED) -> DataFrame:
-    """``check, violations`` for every check of the suite (and ``extra`` checks
-    whose inputs are not the warehouse, such as source dumps or a replay)."""
-    checks = {name: fn(m, bounds) if name in SIZE_CHECKS else fn(m)
-              for name, fn in MODEL_CHECKS.items()}
-    checks.update(extra or {})
+def watched_rows() -> dict[str, dict[str, Column]]:
+    """Model to rule to condition, for counting violating rows while a model is written."""
+    out: dict[str, dict[str, Column]] = {}
+    for check, models in C.row_rules().items():
+        for model, rules in models.items():
+            out.setdefault(model, {}).update({f"{check}.{rule}": bad for rule, bad in rules.items()})
+    return out
+
+
+def _known_violations(m: Models) -> dict[str, int]:
+    """Violations that the counts made while writing settle: all checks of single rows
+    that no row breaks, and the null counts."""
+    out = {}
+    for check, models in C.row_rules().items():
+        if all(model in m.counts for model in models):
+            found = [m.counts[model].get(f"{check}.{rule}") for model, rules in models.items() for rule in rules]
+            if None not in found and (check == "check_not_null" or not any(found)):
+                out[check] = sum(n > 0 for n in found)
+    return out
+
+
+def quality_report(m: Models, extra: dict[str, DataFrame] | None = None, bounds: C.SeedBounds = C.SEED,
+                   names: Iterable[str] = MODEL_CHECKS) -> DataFrame:
+    """``check, violations`` for the checks ``names`` (and ``extra`` checks whose inputs
+    are not the warehouse, such as source dumps or a replay).
+
+    Tables are only read for what wasn't counted while they were written."""
+    known = {name: n for name, n in _known_violations(m).items() if name in names}
+    checks = {name: MODEL_CHECKS[name](m, bounds) if name in SIZE_CHECKS else MODEL_CHECKS[name](m)
+              for name in names if name not in known}
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
               .select(F.lit(name).alias("check"), "violations")
-              for name, df in sorted(checks.items())]
-    return union_all(counts)
+              for name, df in sorted((checks | (extra or {})).items())]
+    settled = m.spark.createDataFrame(sorted(known.items()), "check string, violations bigint")
+    return union_all([settled, *counts])
 
 
-def gate(report: DataFrame) -> list[tuple[str, int]]:
-    """The failing checks of a report (collected: one row per check)."""
-    return [(r["check"], r["violations"]) for r in report.where(F.col("violations") > 0).collect()]
+def build_models(raw: DataFrame, target: str, path: str = "{model}", parallelism: int = 4) -> Models:
+    """Write all models below ``target`` and count violating rows on the way."""
+    m = Models(raw, target=target, write_all=True, path=path, watch=watched_rows())
+    m.all_models(parallelism)
+    return m
 
 
-def build_warehouse(raw: DataFrame, target: str, on_violation: str = "fail",
-                    extra_checks: dict[str, DataFrame] | None = None,
-                    parallelism: int = 4, bounds: C.SeedBounds = C.SEED) -> DataFrame:
+def build_warehouse(raw: DataFrame, target: str, on_violation: str = "fail", parallelism: int = 4,
+                    bounds: C.SeedBounds = C.SEED) -> DataFrame:
     """Write every model below ``target`` and run the suite.
 
-    Returns ``layer, table, rows, path`` for the written tables followed by one
-    ``check`` row per check (``rows`` holding its violations). With
-    ``on_violation="fail"`` a suite with violations raises
-    :class:`QualityGateError` after the tables are written.
+    Returns ``kind, name, rows, status``: for every model the rows written, for every
+    check its violations (status passed or failed). With ``on_violation="fail"``, a suite
+    with violations raises :class:`QualityGateError` once all is written and checked.
     """
     if on_violation not in ("fail", "report"):
         raise ValueError("on_violation must be 'fail' or 'report'")
-    m = Models(raw, target=target, write_all=True)
-    models = m.all_models(parallelism)
-    spark = raw.sparkSession
-    written = [(_layer(name), name, spark.read.parquet(path).count(), path)
-               for name, path in m.written.items() if name in models]
-    report = quality_report(m, extra_checks, bounds).collect()
-    rows = written + [("check", r["check"], r["violations"], None) for r in report]
-    out = spark.createDataFrame(rows, "layer string, table string, rows bigint, path string")
-    failing = [(r["check"], r["violations"]) for r in report if r["violations"] > 0]
+    m = build_models(raw, target, parallelism=parallelism)
+    report = quality_report(m, bounds=bounds).collect()                     # one row a check
+    failing = [f"{r['check']}={r['violations']}" for r in report if r["violations"]]
     if failing and on_violation == "fail":
-        detail = ", ".join(f"{c}={n}" for c, n in failing)
-        raise QualityGateError(f"{len(failing)} checks found violations: {detail}")
-    return out
-
-
-def _layer(name: str) -> str:
-    if name.startswith("stg_"):
-        return "staging"
-    if name.startswith("int_"):
-        return "intermediate"
-    return "marts"
+        raise QualityGateError(f"{len(failing)} checks found violations: {', '.join(failing)}")
+    rows = [("model", name, counts["rows"], "written") for name, counts in m.counts.items()]
+    rows += [("check", r["check"], r["violations"], "failed" if r["violations"] else "passed") for r in report]
+    return raw.sparkSession.createDataFrame(rows, "kind string, name string, rows bigint, status string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import quality as Q
@@ -36,6 +36,8 @@ class SeedBounds:
 
 
 SEED = SeedBounds()
+STATUSES = {ORDERS: ORDER_STATUSES, PAYMENTS: PAYMENT_STATUSES}
+STAMPED = (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS)          # entities with created_at and updated_at
 
 
 # --- reconciliation on live current state ----------------------------------
@@ -60,10 +62,13 @@ def check_items_per_order(m: Models, bounds: SeedBounds = SEED) -> DataFrame:
     return counts.where(_range_violation("items", lo, hi))
 
 
+def _bad_item_values() -> Column:
+    return (F.col("quantity") <= 0) | (F.col("unit_price") < 0)
+
+
 def check_item_values(m: Models) -> DataFrame:
     items = m.live(ORDER_ITEMS)
-    bad = (F.col("quantity") <= 0) | (F.col("unit_price") < 0)
-    return items.where(bad).select("order_item_id", "order_id", "quantity", "unit_price")
+    return items.where(_bad_item_values()).select("order_item_id", "order_id", "quantity", "unit_price")
 
 
 def check_order_totals(m: Models) -> DataFrame:
@@ -100,18 +105,20 @@ def check_paid_in_full(m: Models) -> DataFrame:
 
 
 def check_status_domains(m: Models) -> DataFrame:
-    def bad(spec, allowed):
-        df = m.live(spec)
-        return df.where(F.col("status").isNotNull() & ~F.col("status").isin(list(allowed))) \
-            .select(F.lit(spec.name).alias("entity"), F.col(spec.key).alias("id"), "status")
-    return bad(ORDERS, ORDER_STATUSES).unionByName(bad(PAYMENTS, PAYMENT_STATUSES))
+    return Q.union_all(
+        m.live(spec).where(Q.is_unexpected("status", allowed))
+        .select(F.lit(spec.name).alias("entity"), F.col(spec.key).alias("id"), "status")
+        for spec, allowed in STATUSES.items())
+
+
+def _updated_too_early() -> Column:
+    return F.col("updated_at") < F.col("created_at")
 
 
 def check_timestamp_order(m: Models) -> DataFrame:
     parts = []
-    for spec in (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS):
-        df = m.live(spec)
-        parts.append(df.where(F.col("updated_at") < F.col("created_at")).select(
+    for spec in STAMPED:
+        parts.append(m.live(spec).where(_updated_too_early()).select(
             F.lit(spec.name).alias("entity"), F.col(spec.key).alias("id"), "created_at",
             "updated_at"))
     return Q.union_all(parts)
@@ -193,66 +200,61 @@ def check_positive_interval(m: Models) -> DataFrame:
 
 # --- declared column tests over the models ---------------------------------
 
-def _stg_name(spec) -> str:
-    return f"stg_{spec.name}_cdc"
+def _columns(entity_columns: dict[str, list[str]], others: dict[str, list[str]]) -> dict[str, list[str]]:
+    """Model to tested columns; ``key`` stands for the entity's own id column."""
+    per_entity = {pattern.format(s.name): [s.key if c == "key" else c for c in columns]
+                  for s in SHOP_ENTITIES for pattern, columns in entity_columns.items()}
+    return {**per_entity, **others}
+
+
+NOT_NULL = _columns(
+    {"stg_{}_cdc": ["key", "is_tombstone", "kafka_topic", "kafka_partition", "kafka_offset"],
+     "int_{}_events": ["key", "op", "source_lsn", "source_tx_id", "source_ts"],
+     "int_{}_current": ["key"]},
+    {"dim_customers": ["customer_sk", "customer_id", "valid_from", "is_current"],
+     "dim_products": ["product_sk", "product_id", "valid_from", "is_current"],
+     "dim_date": ["date_sk", "date", "year", "month", "day_of_week", "is_weekend"],
+     "fct_orders": ["order_id", "customer_id", "customer_sk", "order_date_sk"],
+     "fct_order_items": ["order_item_id", "customer_sk", "product_sk", "order_date_sk"],
+     "fct_payments": ["payment_id", "customer_id", "customer_sk", "payment_date_sk"]})
+
+UNIQUE = _columns(
+    {"int_{}_current": ["key"]},
+    {"dim_customers": ["customer_sk"], "dim_products": ["product_sk"], "dim_date": ["date_sk", "date"],
+     "fct_orders": ["order_id"], "fct_order_items": ["order_item_id"], "fct_payments": ["payment_id"]})
+
+ACCEPTED = {**{pattern.format(s.name): {"op": OPS} for s in SHOP_ENTITIES for pattern in ("stg_{}_cdc", "int_{}_events")},
+            "dim_date": {"month": range(1, 13), "day_of_week": range(1, 8)}}
 
 
 def check_not_null(m: Models) -> DataFrame:
-    cal = m.dim_date()
-    parts = []
-    for spec in SHOP_ENTITIES:
-        parts.append(Q.null_counts(m.staged(spec), _stg_name(spec),
-                                   [spec.key, "is_tombstone", "kafka_topic", "kafka_partition",
-                                    "kafka_offset"]))
-        parts.append(Q.null_counts(m.events(spec), f"int_{spec.name}_events",
-                                   [spec.key, "op", "source_lsn", "source_tx_id", "source_ts"]))
-        parts.append(Q.null_counts(m.current(spec), f"int_{spec.name}_current", [spec.key]))
-    dc, dp = m.dim_customers(), m.dim_products()
-    parts.append(Q.null_counts(dc, "dim_customers", ["customer_sk", "customer_id", "valid_from",
-                                                     "is_current"]))
-    parts.append(Q.null_counts(dp, "dim_products", ["product_sk", "product_id", "valid_from",
-                                                    "is_current"]))
-    parts.append(Q.null_counts(cal, "dim_date", ["date_sk", "date", "year", "month", "day_of_week",
-                                                 "is_weekend"]))
-    fo = m.fct_orders()
-    parts.append(Q.null_counts(fo, "fct_orders", ["order_id", "customer_id", "customer_sk",
-                                                  "order_date_sk"]))
-    parts.append(Q.null_counts(m.fct_order_items(),
-                               "fct_order_items",
-                               ["order_item_id", "customer_sk", "product_sk", "order_date_sk"]))
-    parts.append(Q.null_counts(m.fct_payments(),
-                               "fct_payments",
-                               ["payment_id", "customer_id", "customer_sk", "payment_date_sk"]))
-    return Q.union_all(parts)
+    return Q.union_all(Q.null_counts(m.model(name), name, columns) for name, columns in NOT_NULL.items())
 
 
 def check_unique(m: Models) -> DataFrame:
-    cal = m.dim_date()
-    parts = [Q.repeated_values(m.current(s), f"int_{s.name}_current", s.key)
-             for s in SHOP_ENTITIES]
-    dc, dp = m.dim_customers(), m.dim_products()
-    parts.append(Q.repeated_values(dc, "dim_customers", "customer_sk"))
-    parts.append(Q.repeated_values(dp, "dim_products", "product_sk"))
-    parts.append(Q.repeated_values(cal, "dim_date", "date_sk"))
-    parts.append(Q.repeated_values(cal, "dim_date", "date"))
-    fo = m.fct_orders()
-    parts.append(Q.repeated_values(fo, "fct_orders", "order_id"))
-    parts.append(Q.repeated_values(m.fct_order_items(),
-                                   "fct_order_items", "order_item_id"))
-    parts.append(Q.repeated_values(m.fct_payments(),
-                                   "fct_payments", "payment_id"))
-    return Q.union_all(parts)
+    return Q.union_all(Q.repeated_values(m.model(name), name, c) for name, columns in UNIQUE.items() for c in columns)
 
 
 def check_accepted_values(m: Models) -> DataFrame:
-    cal = m.dim_date()
-    parts = []
-    for spec in SHOP_ENTITIES:
-        parts.append(Q.unexpected_values(m.staged(spec), _stg_name(spec), "op", OPS))
-        parts.append(Q.unexpected_values(m.events(spec), f"int_{spec.name}_events", "op", OPS))
-    parts.append(Q.unexpected_values(cal, "dim_date", "month", list(range(1, 13))))
-    parts.append(Q.unexpected_values(cal, "dim_date", "day_of_week", list(range(1, 8))))
-    return Q.union_all(parts)
+    return Q.union_all(Q.unexpected_values(m.model(name), name, c, values)
+                       for name, columns in ACCEPTED.items() for c, values in columns.items())
+
+
+def row_rules() -> dict[str, dict[str, dict[str, Column]]]:
+    """Check to model to rule to the condition of a violating row, for every check that
+    looks at one row at a time. These can be counted while a model is written."""
+    live = ~F.col("is_deleted")
+    dims = ("dim_customers", "dim_products")
+    current = {s: f"int_{s.name}_current" for s in SHOP_ENTITIES}
+    return {
+        "check_not_null": {m: {c: F.col(c).isNull() for c in columns} for m, columns in NOT_NULL.items()},
+        "check_accepted_values": {m: {c: Q.is_unexpected(c, v) for c, v in columns.items()} for m, columns in ACCEPTED.items()},
+        "check_current_flag": {m: {"flag": Q.is_flag_mismatch()} for m in dims},
+        "check_positive_interval": {m: {"interval": Q.is_non_positive()} for m in dims},
+        "check_item_values": {current[ORDER_ITEMS]: {"values": live & _bad_item_values()}},
+        "check_status_domains": {current[s]: {"status": live & Q.is_unexpected("status", v)} for s, v in STATUSES.items()},
+        "check_timestamp_order": {current[s]: {"order": live & _updated_too_early()} for s in STAMPED},
+    }
 
 
 def check_relationships(m: Models) -> DataFrame:

@@ -10,7 +10,8 @@ one stage instead of the whole history, and later plans start from a plain
 Parquet scan with column pruning.
 
 With ``write_all`` every model is written (a full refresh, below ``target`` when
-given) and each layer reads the written tables of the one before.
+given) and each layer reads the written tables of the one before. Meanwhile, its rows
+are counted, and those that meet a condition of ``watch``, with no second read.
 
 Without a shared folder (``spark.checkpoint.dir`` unset) only models without history
 can be built, and they stay lazy.
@@ -23,7 +24,8 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tidemark.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from tidemark.plans import warehouse as W
@@ -32,12 +34,19 @@ from tidemark.spec import (CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, S
                            EntitySpec)
 
 
+def schema_of(model: str) -> str:
+    """The schema that a model is published in: stg, int or marts."""
+    prefix = model.split("_")[0]
+    return prefix if prefix in ("stg", "int") else "marts"
+
+
 class Models:
     """The warehouse models over one raw log, built on demand and memoized."""
 
     def __init__(self, raw: DataFrame, materialize: bool = True, calendar_start: str = DEFAULT_START,
                  calendar_end: str = DEFAULT_END, target: str | None = None,
-                 write_all: bool = False):
+                 write_all: bool = False, path: str = "{model}",
+                 watch: dict[str, dict[str, Column]] | None = None):
         self.raw = raw
         self.spark = raw.sparkSession
         self.calendar_start = calendar_start
@@ -46,7 +55,10 @@ class Models:
         self._lock = threading.Lock()
         self._dir = None
         self.write_all = write_all
+        self.path = path                      # where a model goes below the target
+        self.watch = watch or {}              # model to name to condition: rows to count while writing
         self.written: dict[str, str] = {}
+        self.counts: dict[str, dict[str, int]] = {}
         if target:
             self._dir = target.rstrip("/")
         elif materialize:
@@ -69,9 +81,15 @@ class Models:
             df = build()
             if self._dir is None:
                 return df
-            path = f"{self._dir}/{name}"
+            path = f"{self._dir}/{self.path.format(schema=schema_of(name), model=name)}"
+            if self.write_all:
+                seen = Observation()
+                df = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[
+                    F.count_if(condition).alias(rule) for rule, condition in self.watch.get(name, {}).items()])
             df.write.mode("errorifexists").parquet(path)
             self.written[name] = path
+            if self.write_all:
+                self.counts[name] = seen.get
             return self.spark.read.parquet(path)
         return self._keep(name, make)
 
@@ -97,7 +115,6 @@ class Models:
         return self._keep(f"int_{spec.name}_current", lambda: W.current(self.raw, spec))
 
     def live(self, spec: EntitySpec) -> DataFrame:
-        from pyspark.sql import functions as F
         return self.current(spec).where(~F.col("is_deleted"))
 
     def dim_customers(self) -> DataFrame:
@@ -129,6 +146,10 @@ class Models:
             calendar_start=self.calendar_start, calendar_end=self.calendar_end,
             payments_current=self.current(PAYMENTS)))
 
+    def model(self, name: str) -> DataFrame:
+        """The model of this name."""
+        return {n: build for layer in self.layers() for n, build in layer.items()}[name]()
+
     def layers(self) -> list[dict[str, Callable[[], DataFrame]]]:
         """Every model of a full refresh, grouped so that a layer only reads
         models of earlier layers."""

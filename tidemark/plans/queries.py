@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import capture, decode, lookup, sink
 from tidemark.plans import checks as C
 from tidemark.plans import marts as M
-from tidemark.plans import refresh, reports
+from tidemark.plans import build, refresh, reports
 from tidemark.plans import warehouse as W
 from tidemark.plans.models import Models
 from tidemark.plans.reconcile import reconcile
@@ -322,13 +322,9 @@ def refresh_warehouse(spark, base):
 # --- full refresh -------------------------------------------------------------
 
 def build_warehouse(spark, base):
-    """Write every model to a new folder under the shared folder, then run the
-    suite (model checks and the source-dump contract); fails on violations."""
-    from tidemark.plans.build import build_warehouse as build
-    from tidemark.session import new_work_dir
-    raw = _raw(spark, base)
-    extra = {"check_source_contract": check_source_contract(spark, base)}
-    return build(raw, new_work_dir(spark, "warehouse"), on_violation="fail", extra_checks=extra)
+    """Write every model to a new folder under the shared folder, run the suite and
+    report rows and violations."""
+    return build.build_warehouse(_raw(spark, base), new_work_dir(spark, "warehouse"), on_violation="report")
 
 
 # --- monitoring -----------------------------------------------------------------

@@ -18,8 +18,12 @@ chk AS (
             WHEN coalesce(json_extract_string(v, '$.payload.op') NOT IN ('c', 'u', 'd', 'r'), true)
                 OR json_type(v, '$.payload.op') IS DISTINCT FROM 'VARCHAR' THEN 'bad_op'
             WHEN json_type(v, '$.payload.source') IS DISTINCT FROM 'OBJECT' THEN 'bad_source'
-            WHEN json_type(v, '$.payload.source.ts_us') NOT IN ('BIGINT', 'UBIGINT', 'NULL') THEN 'bad_source_ts'
-            WHEN json_type(v, '$.payload.ts_us') NOT IN ('BIGINT', 'UBIGINT', 'NULL') THEN 'bad_processed_ts'
+            WHEN json_type(v, '$.payload.source.ts_us') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+                OR try_cast(json_extract_string(v, '$.payload.source.ts_us') AS HUGEINT)
+                    NOT BETWEEN -62135596800000000 AND 253402300799999999 THEN 'bad_source_ts'
+            WHEN json_type(v, '$.payload.ts_us') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+                OR try_cast(json_extract_string(v, '$.payload.ts_us') AS HUGEINT)
+                    NOT BETWEEN -62135596800000000 AND 253402300799999999 THEN 'bad_processed_ts'
         END AS reason
     FROM rec
 )

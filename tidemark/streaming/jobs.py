@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators.sink import replay_problems
 from tidemark.plans import queries as q
 from tidemark.plans.build import build_warehouse as build
-from tidemark.plans.build import quality_report
-from tidemark.plans.models import Models
+from tidemark.plans.build import build_models, quality_report
 from tidemark.session import apply_required_conf, new_work_dir
 from tidemark.sources import read_positions, read_raw
 from tidemark.streaming.ingest import IngestPaths, file_records, run_ingest, write_raw_log
@@ -52,8 +51,7 @@ def check_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     apply_required_conf(spark)
-    m = Models(read_raw(spark, sf_dir), target=new_work_dir(spark, "warehouse"), write_all=True)
-    m.all_models()
+    m = build_models(read_raw(spark, sf_dir), new_work_dir(spark, "warehouse"))
     extra = {"check_source_contract": q.check_source_contract(spark, sf_dir),
              "check_replay": check_replay(spark, sf_dir)}
     return quality_report(m, extra)
