@@ -78,11 +78,12 @@ def diff_to_changes(dump: DataFrame, spec: EntitySpec, old_date: str, new_date:
 
 def to_records(changes: DataFrame, spec: EntitySpec, partitions: int = 4,
                lsn: Column | None = None, ts: Column | None = None,
-               tx_id: Column | None = None, snapshot: bool = False) -> DataFrame:
+               tx_id: Column | None = None, snapshot: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Wrap derived changes in wire envelopes: ``topic, partition, key, value``.
 
     The partition is the id modulo ``partitions`` (the connector's key hashing is
-    not reproduced); offsets are assigned by whatever appends the records.
+    not reproduced); offsets are assigned by whatever appends the records. The columns
+    ``extra`` are kept for that.
     """
     lsn = F.col("source_lsn") if lsn is None else lsn
     ts = F.col("source_ts") if ts is None else ts
@@ -106,7 +107,7 @@ def to_records(changes: DataFrame, spec: EntitySpec, partitions: int = 4,
             .select(F.col("topic"), F.pmod(F.col("id"), F.lit(partitions)).cast("int").alias("partition"),
                     F.encode(key, "UTF-8").alias("key"),
                     F.when(~tomb, F.encode(value, "UTF-8")).alias("value"),
-                    F.col("id"), tomb.alias("_tomb")))
+                    F.col("id"), tomb.alias("_tomb"), *extra))
 
 
 def with_offsets(records: DataFrame, offset: Column) -> DataFrame:

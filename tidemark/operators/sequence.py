@@ -85,3 +85,23 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     row of the same key in ``order`` (NULL for the first / last row)."""
     segs = Segments(keys, order)
     return segs.neighbors(segs.tag(df), values, prev, next_).drop(SEG)
+
+
+def with_row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``row_number``, counting from 1 within each key in ``order``.
+
+    Rows are numbered within balanced segments. Only a segment's first key can have rows
+    in earlier segments, and these are added up from one row a segment."""
+    segments = Segments(keys, order)
+    tagged, key = segments.tag(df), F.struct(*keys)
+    per_key = tagged.groupBy(SEG, *keys).count().select(SEG, key.alias("k"), "count")
+    ends = per_key.groupBy(SEG).agg(F.min("k").alias("_first"), F.max(F.struct("k", "count")).alias("_last"))
+    by_segment = Window.orderBy(SEG)                                                 # one row a segment
+    same_key = Window.partitionBy("_last.k").orderBy(SEG).rowsBetween(Window.unboundedPreceding, 0)
+    upto = ends.withColumn("_upto", F.sum("_last.count").over(same_key))
+    earlier = upto.select(SEG, "_first", F.lag("_last.k").over(by_segment).alias("_before"),
+                          F.lag("_upto").over(by_segment).alias("_rows"))
+    within = F.row_number().over(Window.partitionBy(SEG, *keys).orderBy(*[F.col(c).asc_nulls_last() for c in order]))
+    carried = F.when(key.eqNullSafe(F.col("_before")), F.col("_rows")).otherwise(0)
+    return (tagged.withColumn("row_number", within.cast("long")).join(F.broadcast(earlier), SEG)
+            .withColumn("row_number", F.col("row_number") + carried).drop(SEG, "_first", "_before", "_rows"))

@@ -13,19 +13,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import capture, decode, lookup, sink
+from tidemark.operators import capture, decode, erase, lookup, sink
 from tidemark.plans import checks as C
 from tidemark.plans import marts as M
-from tidemark.plans import build, refresh, reports
+from tidemark.plans import build, publish, refresh, reports
 from tidemark.plans import warehouse as W
 from tidemark.plans.models import Models
-from tidemark.plans.reconcile import reconcile
+from tidemark.plans.reconcile import reconcile, repair_records, repairs
 from tidemark.plans.source_contract import check_source_contract as _source_contract
 from tidemark.session import apply_required_conf, new_work_dir
 from tidemark.sources import read_positions, read_raw, read_records, read_table
-from tidemark.spec import (CUSTOMERS, INGEST_GROUP, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS,
+from tidemark.spec import (COORDINATES, CUSTOMERS, INGEST_GROUP, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS,
                            SHOP_ENTITIES)
 from tidemark.streaming.ingest import append_new
+from tidemark.streaming.raw_log import ROWS_PER_FILE, RawLog
 
 # Dump dates of the two exports of the source database.
 OLD_DUMP = "2026-04-01"
@@ -304,6 +305,19 @@ def diff_to_changes(spark, base):
 # --- reports on orders and customers -------------------------------------------
 
 def order_lifecycle(spark, base): return reports.order_lifecycle(W.events(_raw(spark, base, ORDERS), ORDERS))
+def payment_retries(spark, base): return reports.payment_retries(W.live(_raw(spark, base, PAYMENTS), PAYMENTS))
+def bought_together(spark, base): return reports.bought_together(W.live(_raw(spark, base, ORDER_ITEMS), ORDER_ITEMS))
+
+
+def category_sales(spark, base):
+    raw = _raw(spark, base, ORDERS, ORDER_ITEMS, PRODUCTS)
+    return reports.category_sales(W.live(raw, ORDER_ITEMS), W.live(raw, ORDERS), W.current(raw, PRODUCTS))
+
+
+def source_schema_history(spark, base):
+    return reports.schema_history(_raw(spark, base), {s.topic: ["id", *s.attribute_names] for s in SHOP_ENTITIES})
+
+
 def customer_cohorts(spark, base): return reports.customer_cohorts(W.current(_raw(spark, base, ORDERS), ORDERS))
 
 
@@ -327,6 +341,73 @@ def build_warehouse(spark, base):
     return build.build_warehouse(_raw(spark, base), new_work_dir(spark, "warehouse"), on_violation="report")
 
 
+# --- upkeep of the raw log and the published warehouse ----------------------------
+
+def compact_raw_log(spark, base, rows_per_file=ROWS_PER_FILE, batches=8):
+    """Land the new change records in small batches, compact the log, and list its files."""
+    log = RawLog(spark, new_work_dir(spark, "raw-log"))
+    log.append(_raw(spark, base))
+    records = _records(spark, base)
+    for batch in range(batches):
+        append_new(decode.decode_changes(records.where(F.pmod("offset", F.lit(batches)) == batch)), log.path)
+    log.compact(rows_per_file)
+    return log.files()
+
+
+def erase_customers(spark, base):
+    """Erase the personal data of deleted customers from the log, rebuild the marts from it,
+    and return the customers' rows of the log."""
+    log = RawLog(spark, new_work_dir(spark, "raw-log"))
+    log.append(_raw(spark, base))
+    current = W.current(log.read().where(F.col("kafka_topic") == CUSTOMERS.topic), CUSTOMERS)
+    folder = new_work_dir(spark, "deleted-ids")
+    current.where("is_deleted").select("customer_id").write.parquet(folder)
+    gone = spark.read.schema("customer_id bigint").parquet(folder)
+    rows = erase.erased(log.read().where(F.col("kafka_topic") == CUSTOMERS.topic), gone)
+    log.replace_topic(CUSTOMERS.topic, rows.drop("erased"))
+    refresh.build_marts(log.read(), new_work_dir(spark, "marts"))
+    after = log.read().where(F.col("kafka_topic") == CUSTOMERS.topic).withColumn("customer_id", lookup.record_id())
+    return after.join(gone.toDF("_gone"), F.col("customer_id") == F.col("_gone"), "left").select(
+        *COORDINATES, "customer_id", "event_payload", F.col("_gone").isNotNull().alias("erased"))
+
+
+def backfill_from_dump(spark, base):
+    """Append the changes that make the log agree with the newer dump, confirm that it
+    does, rebuild the marts, and return the changes."""
+    log, folder = RawLog(spark, new_work_dir(spark, "raw-log")), new_work_dir(spark, "repairs")
+    log.append(_raw(spark, base))
+    found = []
+    for spec in SHOP_ENTITIES:
+        changes = repairs(W.events(log.read(), spec), _dump(spark, base, spec), spec, NEW_DUMP)
+        found.append(refresh.saved(changes, f"{folder}/{spec.name}"))
+    for spec, changes in zip(SHOP_ENTITIES, found):
+        append_new(decode.decode_changes(repair_records(changes, log.read(), spec)), log.path)
+    for spec in SHOP_ENTITIES:
+        left = reconcile(W.events(log.read(), spec), capture.dump_of(_dump(spark, base, spec), NEW_DUMP), spec)
+        if not left.isEmpty():
+            raise RuntimeError(f"the log still differs from the dump of {spec.name}")
+    refresh.build_marts(log.read(), new_work_dir(spark, "marts"))
+    return reduce(DataFrame.union, found)
+
+
+def publish_warehouse(spark, base):
+    """Build and publish the warehouse after every delivery, then with the whole log."""
+    deliveries, root = read_table(spark, base, "staged_records"), new_work_dir(spark, "published")
+    log = RawLog(spark, f"{root}/raw-log").create()
+    stages = [r[0] for r in deliveries.select("stage").distinct().orderBy("stage").collect()]     # one a delivery
+    rows = []
+    for build_number, stage in enumerate([*stages, None]):
+        if stage is None:
+            log.append(_raw(spark, base).join(log.read().select(*COORDINATES), COORDINATES, "left_anti"))
+        else:
+            append_new(decode.decode_changes(deliveries.where(F.col("stage") == stage)), log.path)
+        failed = publish.publish(log.read(), root, build_number)
+        live = publish.live_build(spark, root)
+        orders = None if live is None else spark.table("marts.fct_orders").count()
+        rows.append((build_number, failed, live, orders))
+    return spark.createDataFrame(rows, "build int, failed array<string>, live_build int, live_orders bigint")
+
+
 # --- monitoring -----------------------------------------------------------------
 
 def changes_per_topic_day(spark, base):

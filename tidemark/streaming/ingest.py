@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.decode import classify_records, decode_classified
 from tidemark.operators.sink import new_rows, offset_window
+from tidemark.streaming.raw_log import RawLog
 from tidemark.spec import INGEST_GROUP, POSITIONS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, RECORD_SCHEMA
 
 
@@ -108,10 +109,17 @@ def ingest_from(spark: SparkSession, bootstrap_servers: str, starts: DataFrame,
 # --- tables ------------------------------------------------------------------
 
 def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
+    """The raw log at ``path``: a plain folder of Parquet files, or one with versions."""
+    log = RawLog(spark, path)
+    if log.exists():
+        return log.read()
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
 def write_raw_log(df: DataFrame, path: str, mode: str = "append") -> None:
+    log = RawLog(df.sparkSession, path)
+    if log.exists():
+        return log.append(df)
     df.select(*RAW_COLUMNS).write.mode(mode).partitionBy("kafka_topic").parquet(path)
 
 

@@ -14,8 +14,10 @@ from tidemark.plans import queries as q
 from tidemark.plans.build import build_warehouse as build
 from tidemark.plans.build import build_models, quality_report
 from tidemark.session import apply_required_conf, new_work_dir
-from tidemark.sources import read_positions, read_raw
+from tidemark.sources import read_positions, read_raw, read_records
 from tidemark.streaming.ingest import IngestPaths, file_records, run_ingest, write_raw_log
+from tidemark.streaming.live import follow_sales, raw_log_stream, sales
+from tidemark.streaming.strict import ingest_until_invalid as strict_ingest
 
 
 def _records_path(sf_dir: str) -> str:
@@ -62,3 +64,18 @@ def warehouse_after_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     and report the suite's verdict on the marts."""
     raw = ingest_change_records(spark, sf_dir)
     return build(raw, new_work_dir(spark, "warehouse"), on_violation="report")
+
+
+def ingest_until_invalid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest the new change records, each partition up to its first invalid one."""
+    paths = prepare(spark, sf_dir, keep_positions=True)
+    return strict_ingest(read_records(spark, sf_dir), read_positions(spark, sf_dir), paths, on_stop="report")
+
+
+def live_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders and their value per hour and status, once the stream of the raw log is drained."""
+    apply_required_conf(spark)
+    work = new_work_dir(spark, "live-sales")
+    follow_sales(raw_log_stream(spark, f"{sf_dir.rstrip('/')}/raw_changes*.parquet"), f"{work}/figures",
+                 f"{work}/checkpoint").awaitTermination()
+    return sales(spark, f"{work}/figures")
