@@ -52,3 +52,13 @@ def test_dimension_reads_the_change_log_once(spark, sf_dir):
     """Its passes run on written segments, so the log itself isn't in the plan any more."""
     text = plan_text(queries.dim_products(spark, sf_dir))
     assert "raw_changes" not in text
+
+
+@pytest.mark.parametrize("name, most", [
+    ("check_source_contract", 3), ("diff_to_changes", 1), ("missing_changes", 11), ("check_updated_at_advances", 2),
+    ("check_change_sequence", 5), ("check_not_null", 18)])
+def test_tables_are_read_few_times(spark, sf_dir, name, most):
+    """Narrow columns are written once, so the large tables themselves aren't read for every rule."""
+    text = plan_text(getattr(queries, name)(spark, sf_dir))
+    assert text.count("FileScan") <= most
+    assert text.count("raw_changes.parquet") <= (13 if name == "check_not_null" else 1)

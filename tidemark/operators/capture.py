@@ -51,29 +51,28 @@ def snapshot_to_changes(dump: DataFrame, spec: EntitySpec, on_date: str, lsn: in
 def diff_to_changes(dump: DataFrame, spec: EntitySpec, old_date: str, new_date: str) -> DataFrame:
     """``topic, id, op, is_tombstone, before, after`` from comparing two dumps.
 
-    A full outer join on the id; NULL-safe comparison of every source column.
+    Both dumps are read in one scan and meet in an aggregate by id. Source columns are
+    compared NULL-safely; copies of a row count once.
     """
-    cols = [name for name, _ in _source_columns(spec)]
-    old = dump_of(dump, old_date).select(*[F.col(c).alias(f"o_{c}") for c in cols])
-    new = dump_of(dump, new_date).select(*[F.col(c).alias(f"n_{c}") for c in cols])
-    j = old.join(new, F.col("o_id") == F.col("n_id"), "full_outer")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
-    op = (F.when(F.col("o_id").isNull(), F.lit("c"))
-          .when(F.col("n_id").isNull(), F.lit("d"))
-          .when(~same, F.lit("u")))
-    before = F.when(op.isin("u", "d"), dump_image(spec, "o_"))
-    after = F.when(op.isin("c", "u"), dump_image(spec, "n_"))
-    changes = j.where(op.isNotNull()).select(
-        F.lit(spec.topic).alias("topic"), F.coalesce("n_id", "o_id").cast("bigint").alias("id"),
-        op.alias("op"), F.lit(False).alias("is_tombstone"), before.alias("before"),
-        after.alias("after"))
+    columns = F.struct(*[name for name, _ in _source_columns(spec)])
+    day = F.to_date("dump_at")
+    side = lambda date: F.max(F.when(day == F.to_date(F.lit(date)), columns))
+    both = (dump.where(day.isin(*[F.to_date(F.lit(d)) for d in (old_date, new_date)]) & F.col("id").isNotNull())
+            .groupBy("id").agg(side(old_date).alias("o"), side(new_date).alias("n")))
+    op = (F.when(F.col("o").isNull(), F.lit("c")).when(F.col("n").isNull(), F.lit("d"))
+          .when(~F.col("o").eqNullSafe(F.col("n")), F.lit("u")))
+
+    def change(op: Column, tombstone: bool, before: Column, after: Column) -> Column:
+        return F.struct(op.cast("string").alias("op"), F.lit(tombstone).alias("is_tombstone"),
+                        before.cast("string").alias("before"), after.cast("string").alias("after"))
+
+    none = F.lit(None)
+    made = change(F.col("_op"), False, F.when(F.col("_op") != "c", dump_image(spec, "o.")),
+                  F.when(F.col("_op") != "d", dump_image(spec, "n.")))
     # Each delete is followed by a tombstone: a second row with no operation or images.
-    tombs = changes.where(F.col("op") == "d").select(
-        "topic", "id", F.lit(None).cast("string").alias("op"), F.lit(True).alias("is_tombstone"),
-        F.lit(None).cast("string").alias("before"), F.lit(None).cast("string").alias("after"))
-    return changes.unionByName(tombs)
+    rows = F.when(F.col("_op") == "d", F.array(made, change(none, True, none, none))).otherwise(F.array(made))
+    return (both.withColumn("_op", op).where("_op is not null")
+            .select(F.lit(spec.topic).alias("topic"), F.col("id").cast("bigint").alias("id"), F.inline(rows)))
 
 
 def to_records(changes: DataFrame, spec: EntitySpec, partitions: int = 4,

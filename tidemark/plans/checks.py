@@ -19,6 +19,7 @@ from tidemark.operators.history import LOG_ORDER
 from tidemark.operators.sequence import PREV, with_neighbors
 from tidemark.plans import marts
 from tidemark.plans.models import Models
+from tidemark.session import new_work_dir
 from tidemark.spec import (CUSTOMERS, OPS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PAYMENT_STATUSES,
                            PAYMENTS, PRODUCTS, SHOP_ENTITIES)
 
@@ -227,8 +228,31 @@ ACCEPTED = {**{pattern.format(s.name): {"op": OPS} for s in SHOP_ENTITIES for pa
             "dim_date": {"month": range(1, 13), "day_of_week": range(1, 8)}}
 
 
+def _log_null_counts(m: Models) -> DataFrame:
+    """The null counts of all staging, event and current models, from one scan of the log.
+
+    The models only pass these columns on, without tombstones from the events on, and ids
+    that are NULL form one current row."""
+    names = {"key": F.get_json_object("event_key", "$.id").cast("bigint"), **{
+        c: F.col(c) for columns in NOT_NULL.values() for c in columns if c in m.raw.columns}}
+    event = ~F.col("is_tombstone")
+    counts = m.raw.groupBy("kafka_topic").agg(
+        *[F.count_if(c.isNull()).alias(f"stg.{n}") for n, c in names.items()],
+        *[F.count_if(event & c.isNull()).alias(f"int.{n}") for n, c in names.items()])
+    found = []
+    for s in SHOP_ENTITIES:
+        count = lambda layer, c: F.col(f"`{layer}.{'key' if c == s.key else c}`")
+        for layer, model in (("stg", f"stg_{s.name}_cdc"), ("int", f"int_{s.name}_events"), ("int", f"int_{s.name}_current")):
+            for c in NOT_NULL[model]:
+                nulls = F.least(count(layer, c), F.lit(1)) if model.endswith("_current") else count(layer, c)
+                found.append(F.when(F.col("kafka_topic") == s.topic, F.struct(
+                    F.lit(model).alias("model"), F.lit(c).alias("column"), nulls.cast("bigint").alias("nulls"))))
+    return counts.select(F.inline(F.array_compact(F.array(*found)))).where("nulls > 0")
+
+
 def check_not_null(m: Models) -> DataFrame:
-    return Q.union_all(Q.null_counts(m.model(name), name, columns) for name, columns in NOT_NULL.items())
+    return Q.union_all([_log_null_counts(m), *(Q.null_counts(m.model(name), name, columns)
+                                               for name, columns in NOT_NULL.items() if not name.startswith(("stg_", "int_")))])
 
 
 def check_unique(m: Models) -> DataFrame:
@@ -273,19 +297,17 @@ def check_relationships(m: Models) -> DataFrame:
 def check_updated_at_advances(m: Models) -> DataFrame:
     """Updates must raise ``updated_at``, except repeated changes of a row within
     one transaction (previous row of the key has the same non-null transaction)."""
-    parts = []
-    for spec in (CUSTOMERS, PRODUCTS, ORDERS, PAYMENTS):
-        s = m.staged(spec).where(~F.col("is_tombstone")).select(
-            spec.key, "op", "source_tx_id", "before_updated_at", "after_updated_at", *LOG_ORDER,
-            "kafka_topic")
-        s = with_neighbors(s, [spec.key], LOG_ORDER, ["source_tx_id"], prev=True)
-        exempt = F.coalesce(F.col(f"{PREV}.source_tx_id") == F.col("source_tx_id"), F.lit(False))
-        bad = (F.col("op") == F.lit("u")) & ~exempt & \
-            (F.col("after_updated_at") <= F.col("before_updated_at"))
-        parts.append(s.where(bad).select(
-            F.lit(spec.name).alias("entity"), F.col(spec.key).alias("id"), "kafka_topic",
-            "kafka_partition", "kafka_offset", "before_updated_at", "after_updated_at"))
-    return Q.union_all(parts)
+    image = "struct<updated_at: string>"
+    changes = (m.raw.where(F.col("kafka_topic").isin([s.topic for s in STAMPED]) & ~F.col("is_tombstone"))
+               .select("kafka_topic", F.get_json_object("event_key", "$.id").cast("bigint").alias("id"), "op", "source_tx_id", *LOG_ORDER,
+                       F.from_json("event_payload", f"payload struct<before: {image}, after: {image}>").alias("_e"))
+               .withColumn("before_updated_at", F.col("_e.payload.before.updated_at").cast("timestamp"))
+               .withColumn("after_updated_at", F.col("_e.payload.after.updated_at").cast("timestamp")).drop("_e"))
+    s = with_neighbors(changes, ["kafka_topic", "id"], LOG_ORDER, ["source_tx_id"], prev=True)
+    exempt = F.coalesce(F.col(f"{PREV}.source_tx_id") == F.col("source_tx_id"), F.lit(False))
+    bad = (F.col("op") == F.lit("u")) & ~exempt & (F.col("after_updated_at") <= F.col("before_updated_at"))
+    return s.where(bad).select(F.element_at(F.split("kafka_topic", "[.]"), -1).alias("entity"), "id", "kafka_topic",
+                               "kafka_partition", "kafka_offset", "before_updated_at", "after_updated_at")
 
 
 def check_change_sequence(m: Models) -> DataFrame:
@@ -303,6 +325,9 @@ def check_change_sequence(m: Models) -> DataFrame:
         "kafka_topic", "kafka_partition", "kafka_offset", "op", "is_tombstone", "source_lsn",
         F.get_json_object("event_key", "$.id").cast("bigint").alias("id"),
         F.get_json_object("event_payload", "$.payload.source.snapshot").alias("_snap"))
+    path = new_work_dir(m.spark, "change-sequence")              # few narrow columns, read several times
+    base.write.parquet(path)
+    base = m.spark.read.schema(base.schema).parquet(path)
     op = F.col("op")
     snap = F.col("_snap")
     snap_bad = ((op == "r") & (snap.isNull() | (snap == "false"))) | \

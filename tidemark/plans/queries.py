@@ -290,16 +290,15 @@ def diff_to_changes(spark, base):
     """Changes between the two dumps; the wire records are written to a record
     table (offset = 2 * id, plus one for a delete's tombstone, which so follows it)."""
     apply_required_conf(spark)
-    out, recs = None, None
-    for spec in SHOP_ENTITIES:
-        d = capture.diff_to_changes(_dump(spark, base, spec), spec, OLD_DUMP, NEW_DUMP)
-        r = capture.to_records(d, spec, lsn=F.lit(DIFF_LSN).cast("bigint"),
-                               ts=F.lit(NEW_DUMP).cast("timestamp"))
-        out = d if out is None else out.unionByName(d)
-        recs = r if recs is None else recs.unionByName(r)
+    changes = reduce(DataFrame.union, [
+        capture.diff_to_changes(_dump(spark, base, spec), spec, OLD_DUMP, NEW_DUMP) for spec in SHOP_ENTITIES])
+    changes = refresh.saved(changes, _record_table(spark, "changes"))
+    records = reduce(DataFrame.union, [
+        capture.to_records(changes.where(F.col("topic") == spec.topic), spec, lsn=F.lit(DIFF_LSN).cast("bigint"),
+                           ts=F.lit(NEW_DUMP).cast("timestamp")) for spec in SHOP_ENTITIES])
     offset = F.col("id") * 2 + F.col("_tomb").cast("long")
-    capture.write_records(capture.with_offsets(recs, offset), _record_table(spark, "diff"))
-    return out
+    capture.write_records(capture.with_offsets(records, offset), _record_table(spark, "diff"))
+    return changes
 
 
 # --- reports on orders and customers -------------------------------------------
