@@ -88,7 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     item_shingles = written(by_width(distinct, ["item", "n_words", "width"], widths), "benchmark-shingles")
     few = item_shingles.count() <= MOST_BROADCAST
-    wanted = item_shingles.select("hash", "width", "n_words", F.col("at").alias("offset")).distinct()
+    wanted = item_shingles.select("hash", "width", "n_words", F.col("at").alias("offset"), "item").distinct()
 
     key = F.struct("doc_id", F.xxhash64("text").alias("code")).alias("key")
     words = docs.where("text is not null").select(key, words_of("text").alias("words"))
@@ -99,8 +99,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .join(F.broadcast(wanted) if few else wanted, ["hash", "width"]))
     # The window of the item's size in which the shingle has its place, moved into the text.
     start = F.greatest(F.least(F.col("at") - F.col("offset"), F.col("length") - F.col("n_words")), F.lit(0))
-    places = (found.select("key", "width", "n_words", start.alias("start")).distinct()
-              .groupBy("key").agg(F.collect_list(F.struct("width", "n_words", "start")).alias("places")))
+    # A window is only compared with the items whose shingles it was laid for, so the work
+    # doesn't grow with all other items of its length.
+    places = (found.groupBy("key", "width", "n_words", start.alias("start")).agg(F.collect_set("item").alias("items"))
+              .groupBy("key").agg(F.collect_list(F.struct("width", "n_words", "start", "items")).alias("places")))
     windows = written(
         words.join(places.withColumnRenamed("key", "own"), F.col("key") == F.col("own"))
         .select("key", "words", F.explode("places").alias("place"))
@@ -115,8 +117,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     index = (item_codes.select("item", "n_words", F.col("code").alias("item_code"), parts)
              .withColumn("block", F.explode(F.transform(
                  F.array(*[F.lit(m) for m in near]), lambda m: _block("item_code").bitwiseXOR(m.cast("long"))))))
-    pairs = (window_codes.select("window", "n_words", "code", parts).withColumn("block", _block("code"))
-             .join(index, ["n_words", "part", "block"])
+    pairs = (window_codes.join(windows.select("window", F.explode("items").alias("item")), "window")
+             .select("window", "item", "code", parts).withColumn("block", _block("code"))
+             .join(index, ["item", "part", "block"])
              .where(F.bit_count(F.col("code").bitwiseXOR(F.col("item_code"))) <= RADIUS)
              .select("window", "item").distinct())
 

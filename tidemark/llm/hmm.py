@@ -231,10 +231,14 @@ def _first_model(usual: np.ndarray, settings: Settings) -> Model:
 def train(encoded: DataFrame, usual: np.ndarray, settings: Settings) -> Model:
     """Baum-Welch over the training rows of ``encoded`` (columns row, classes)."""
     model = _first_model(usual, settings)
-    sample = (encoded.orderBy(F.xxhash64("row"), "row").select("classes")
-              .limit(settings.warm_up_texts))
-    pieces = [w for r in sample.toLocalIterator()
-              for w in _windows(r["classes"][:20 * settings.window], settings.window)]
+    # About so many texts, drawn by a hash, and of each the same number of windows, from all places.
+    steps = 1 << 30
+    share = min(1.0, settings.warm_up_texts / max(encoded.count(), 1))
+    sample = encoded.where(F.pmod(F.xxhash64("row"), F.lit(steps)) < int(share * steps)).select("classes")
+    pieces = []
+    for r in sample.toLocalIterator():
+        windows = list(_windows(r["classes"], settings.window))
+        pieces += [windows[i] for i in np.unique(np.linspace(0, len(windows) - 1, 20).astype(int))] if windows else []
     for _ in range(settings.warm_up_rounds if pieces else 0):
         model = _updated(*expected_counts(model, pieces), usual)
     k = settings.states
@@ -313,8 +317,9 @@ def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings
     usual /= usual.sum()
 
     encoded = written(
-        rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-        .mapInPandas(_encoder(own, shared), "row long, doc_id long, held_out boolean, "
+        # Ids travel as text: pandas would turn them into floating point beside a null.
+        rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "held_out", "text")
+        .mapInPandas(_encoder(own, shared), "row long, doc_id string, held_out boolean, "
                      "classes array<int>, rare array<binary>, times array<int>"), "encoded-texts")
     model = train(encoded.where(~F.col("held_out")), usual, settings)
 
@@ -327,11 +332,11 @@ def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings
                                 F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("rare_log")))
     texts = encoded.select("row", "doc_id", "held_out", "classes").mapInPandas(
         _scorer(model, np.log10(own_counts + 1), np.log10(shared_totals), len(own)),
-        "row long, doc_id long, held_out boolean, n_tokens long, own_known long, "
+        "row long, doc_id string, held_out boolean, n_tokens long, own_known long, "
         "own_log double, path_log double")
     rare_log = F.coalesce("rare_log", F.lit(0.0))
     return texts.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
+        F.col("doc_id").cast("long").alias("doc_id"), "held_out", "n_tokens",
         (F.when(F.lit(n_all > 0), F.col("own_known")).otherwise(0)
          + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),

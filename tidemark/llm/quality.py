@@ -228,4 +228,6 @@ def score(docs: DataFrame, model, settings: Settings = Settings()) -> DataFrame:
                  if model else np.full(len(batch), 0.5))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": p})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    # Ids travel as text: pandas would turn them into floating point beside a null.
+    return (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, score double")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))

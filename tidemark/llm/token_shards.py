@@ -60,7 +60,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True     # their names in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # The tokenizer would not split plain words further, so they skip its search for borders.
         self.for_words = Tokenizer(self.tokenizer.model)
         self.for_words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -68,7 +68,9 @@ class Encoder:
         self.earlier: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [PIECE.findall(t) for t in texts]
+        # Names of special tokens also split the text around them, so such texts are encoded whole.
+        whole = {i for i, t in enumerate(texts) if any(name in t for name in self.special)}
+        split = [[] if i in whole else PIECE.findall(t) for i, t in enumerate(texts)]
         distinct = set().union(*split)
         if len(self.known) > CACHED // 2:
             self.known, self.earlier = {}, self.known
@@ -81,7 +83,8 @@ class Encoder:
         for tokenizer, new in ((self.for_words, words), (self.tokenizer, others)):
             for piece, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[piece] = array("I", encoded.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        return [array("I", self.tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes() if i in whole
+                else b"".join(map(self.known.__getitem__, pieces)) for i, pieces in enumerate(split)]
 
 
 def encoder(path: str) -> Encoder:
