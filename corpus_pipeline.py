@@ -26,9 +26,10 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    found = leaks.select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["leaked"]), "left_anti")
+    # A row is known by its id and text, so rows without an id aren't taken for each other.
+    own = F.xxhash64("doc_id", "text")
+    leaks = decontaminate.find_leaks(docs.select(own.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("leaked")).distinct(), own == F.col("leaked"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
