@@ -7,9 +7,13 @@ document draws a random number u and ranks by
     (u / (1 - u)) / (p / (1 - p))
 
 with p its inclusion probability. The documents of lowest rank get one more copy,
-until the source's words reach the target. The cut is found by counting words below
-candidate ranks in all partitions, and only the few documents around it are looked at
-one by one.
+until the source's words reach the target.
+
+Long documents are likelier to be drawn, since they show a model more context: the odds
+p / (1 - p) are f * size ** lean. The factor f is common to a source and makes its
+expected words equal the target. It changes no order, so ranks leave it out, and the cut
+through them is f itself. The cut is found by counting words below candidate ranks in all
+partitions, and only the few documents around it are looked at one by one.
 """
 
 from __future__ import annotations
@@ -74,7 +78,7 @@ def _cuts(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, most: int = 3, weights: tuple[float, ...] = (1, 2, 3), seed: int = 17,
-        row: Column | None = None) -> DataFrame:
+        row: Column | None = None, lean: float = 0.5) -> DataFrame:
     """Decide how often each document (doc_id, text, source) enters the mix.
 
     Sources in code-point order, null last, weigh ``weights`` in turn. Returns all rows
@@ -82,6 +86,7 @@ def mix(docs: DataFrame, most: int = 3, weights: tuple[float, ...] = (1, 2, 3),
     and copies (0 to ``most``). A null text has size 0 and gets the whole copies only.
     The draw depends on doc_id and text, so reruns agree and repeated rows rank side by
     side. ``row`` is a column that numbers the rows, where the caller needs to find them again.
+    ``lean`` says how fast the odds of a further copy grow with size; 0 treats all alike.
     """
     row = F.monotonically_increasing_id() if row is None else row
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -99,7 +104,7 @@ def mix(docs: DataFrame, most: int = 3, weights: tuple[float, ...] = (1, 2, 3),
                     .withColumn("extra", F.col("part") * F.col("source_size")), "targets")
     joined = join_by(rows, goals, "source")
     # Pareto ranks run from 0 without end; rank / (1 + rank) keeps their order within 0 to 1.
-    odds = (F.col("u") / (1 - F.col("u"))) * (1 - F.col("part")) / F.col("part")
+    odds = F.col("u") / (1 - F.col("u")) / F.pow("size", F.lit(float(lean)))
     ranked = (joined.where("part > 1e-9 and size > 0")
               .withColumn("at", odds / (1 + odds)).select("row", "source", "size", "at", "extra"))
     cuts = _cuts(ranked.select("source", "at", "size"),
