@@ -46,33 +46,48 @@ def changed_versions(tagged: DataFrame, segments: Segments, tracked: list[str])
 
 
 def validity_intervals(versions: DataFrame, segments: Segments) -> DataFrame:
-    """``valid_from``, ``valid_to`` (next version's start) and ``is_current``."""
+    """``valid_from``, ``valid_to`` (next version's start), ``is_current`` (no end) and
+    ``is_last`` (no next version, which differs where that has no start)."""
     vf = F.when(F.col("op") == F.lit("r"), F.col("created_at")).otherwise(F.col("source_ts"))
     df = segments.neighbors(versions.withColumn("valid_from", vf), ["valid_from"],
                             prev=False, next_=True)
     return (df.withColumn("valid_to", F.col(f"{NEXT}.valid_from"))
             .withColumn("is_current", F.col("valid_to").isNull())
+            .withColumn("is_last", F.col(NEXT).isNull())
             .drop(NEXT))
 
 
-def scd2(events: DataFrame, key: str, tracked: list[str], sk_name: str,
-         attributes: list[str], created_name: str) -> DataFrame:
-    """Type-2 dimension from canonical events.
+def event_columns(key: str, attributes: list[str]) -> list[str]:
+    """What a history needs of each event."""
+    return list(dict.fromkeys([key, *attributes, "created_at", "op", "is_deleted", "source_ts", "source_tx_id",
+                               "source_lsn", "kafka_offset", "kafka_partition"]))
 
-    Output: ``sk_name, key, attributes..., created_name, is_deleted, valid_from,
-    valid_to, is_current`` with one row per version; deleted versions stay.
+
+def version_rows(events: DataFrame, key: str, tracked: list[str], attributes: list[str]) -> DataFrame:
+    """One row per version: the event that opened it, with its validity interval.
 
     Both ordered passes (change detection, then the next version's start) run on the
     same written segments of the collapsed events, so the change log is read once.
     """
-    needed = [key, *attributes, "created_at", "op", "is_deleted", "source_ts", "source_tx_id",
-              "source_lsn", "kafka_offset", "kafka_partition"]
-    needed = list(dict.fromkeys(needed))
-    kept = collapse_transactions(events.select(*needed), key)
+    kept = collapse_transactions(events.select(*event_columns(key, attributes)), key)
     segments = Segments([key], LOG_ORDER)
     versions = changed_versions(segments.tag(kept), segments, tracked)
-    dim = validity_intervals(versions, segments)
-    return dim.select(
+    return validity_intervals(versions, segments)
+
+
+def as_dimension(versions: DataFrame, key: str, sk_name: str, attributes: list[str], created_name: str) -> DataFrame:
+    """Versions with the columns of a type-2 dimension."""
+    return versions.select(
         surrogate_key(key).alias(sk_name), key, *attributes,
         F.col("created_at").alias(created_name), "is_deleted", "valid_from", "valid_to",
         "is_current")
+
+
+def scd2(events: DataFrame, key: str, tracked: list[str], sk_name: str,
+         attributes: list[str], created_name: str) -> DataFrame:
+    """Type-2 dimension from canonical events.
+
+    Output: ``sk_name, key, attributes..., created_name, is_deleted, valid_from,
+    valid_to, is_current`` with one row per version; deleted versions stay.
+    """
+    return as_dimension(version_rows(events, key, tracked, attributes), key, sk_name, attributes, created_name)

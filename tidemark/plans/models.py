@@ -20,7 +20,6 @@ can be built, and they stay lazy.
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from tidemark.plans import warehouse as W
-from tidemark.session import shared_dir
+from tidemark.session import new_work_dir
 from tidemark.spec import (CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SHOP_ENTITIES,
                            EntitySpec)
 
@@ -63,7 +62,7 @@ class Models:
             self._dir = target.rstrip("/")
         elif materialize:
             try:
-                self._dir = f"{shared_dir(self.spark)}/tidemark-models-{uuid.uuid4().hex[:12]}"
+                self._dir = new_work_dir(self.spark, "models")
             except RuntimeError:
                 self._dir = None
 

@@ -21,6 +21,7 @@ from tidemark.plans import warehouse as W
 from tidemark.plans.models import Models
 from tidemark.plans.reconcile import reconcile, repair_records, repairs
 from tidemark.plans.source_contract import check_source_contract as _source_contract
+from tidemark.plans.stored_history import StoredHistory
 from tidemark.session import apply_required_conf, new_work_dir
 from tidemark.sources import read_positions, read_raw, read_records, read_table
 from tidemark.spec import (COORDINATES, CUSTOMERS, INGEST_GROUP, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS,
@@ -332,6 +333,20 @@ def refresh_warehouse(spark, base):
     return refresh.changes_per_mart(refresh.refresh_marts(old, log, new, f"{folder}/new"))
 
 
+def extend_histories(spark, base):
+    """Store the histories of customers and products, continue them with the new change records,
+    and count the keys begun, continued and redone, and the versions written for them."""
+    raw, folder, rows = _raw(spark, base), new_work_dir(spark, "histories"), []
+    new = refresh.saved(append_raw(spark, base), f"{folder}/new")
+    log = raw.unionByName(new, allowMissingColumns=True)
+    for spec in (CUSTOMERS, PRODUCTS):
+        history = StoredHistory(spark, f"{folder}/{spec.name}", spec).create()
+        history.extend(W.events(raw, spec), W.events(raw, spec))
+        found = history.extend(W.events(new, spec), W.events(log, spec))
+        rows.append((f"dim_{spec.name}", found.begun, found.continued, found.redone, found.versions))
+    return spark.createDataFrame(rows, "dimension string, begun bigint, continued bigint, redone bigint, versions bigint")
+
+
 # --- full refresh -------------------------------------------------------------
 
 def build_warehouse(spark, base):

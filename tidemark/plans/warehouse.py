@@ -50,13 +50,13 @@ def live(raw: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 # Surrogate key and creation-time column names of the two type-2 dimensions.
-_DIM_NAMES = {"customers": ("customer_sk", "customer_created_at"),
+DIMENSION_NAMES = {"customers": ("customer_sk", "customer_created_at"),
               "products": ("product_sk", "product_created_at")}
 
 
 def scd2_dimension(entity_events: DataFrame, spec: EntitySpec) -> DataFrame:
     """Type-2 dimension of ``spec`` from its canonical events."""
-    sk, created = _DIM_NAMES[spec.name]
+    sk, created = DIMENSION_NAMES[spec.name]
     return scd2(entity_events, spec.key, list(spec.tracked), sk, list(spec.tracked), created)
 
 

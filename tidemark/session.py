@@ -9,6 +9,8 @@ streaming checkpoints.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +74,29 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
+_open_scopes: list[list[str]] = []
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this run."""
-    return f"{shared_dir(spark)}/tidemark-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/tidemark-{purpose}-{uuid.uuid4().hex[:12]}"
+    for scope in _open_scopes:
+        scope.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that jobs made inside the block once it ends, also after an error.
+
+    Results read from these folders, so write or collect them before. Keep jobs outside whose
+    tables shall stay, such as a published build. Jobs of other threads count as inside."""
+    scope: list[str] = []
+    _open_scopes.append(scope)
+    try:
+        yield
+    finally:
+        _open_scopes[:] = [s for s in _open_scopes if s is not scope]
+        for name in scope:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -11,73 +11,21 @@ writer at a time.
 
 from __future__ import annotations
 
-import json
-import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import with_row_numbers
+from tidemark.sources.versions import Versions
 from tidemark.spec import COORDINATES, RAW_COLUMNS, RAW_SCHEMA
 
 ROWS_PER_FILE = 1_000_000
 
 
-class RawLog:
+class RawLog(Versions):
     """A raw log below ``path``. Its files are only ever removed by the object that wrote them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.made: set[str] = set()
-        jvm = spark.sparkContext._jvm
-        self._file = jvm.org.apache.hadoop.fs.Path
-        self._text = jvm.org.apache.commons.io.IOUtils
-        self._fs = self._file(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    # --- versions -------------------------------------------------------------
-    def _versions(self) -> list[str]:
-        folder = self._file(f"{self.path}/_versions")
-        if not self._fs.exists(folder):
-            return []
-        return sorted(f.getPath().getName() for f in self._fs.listStatus(folder) if f.getPath().getName().isdigit())
-
-    def exists(self) -> bool:
-        return bool(self._versions())
-
-    def create(self) -> "RawLog":
-        """Start an empty log, unless there is one."""
-        if not self.exists():
-            self._commit([])
-        return self
-
-    def parts(self) -> list[dict]:
-        """The folders of the log, each with the topics that are no longer read from it."""
-        versions = self._versions()
-        if not versions:
-            return []
-        stream = self._fs.open(self._file(f"{self.path}/_versions/{versions[-1]}"))
-        try:
-            return json.loads(self._text.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def _commit(self, parts: list[dict]) -> None:
-        """Make ``parts`` the log, by one rename."""
-        versions = self._versions()
-        name = f"{int(versions[-1]) + 1 if versions else 0:020d}"
-        draft = self._file(f"{self.path}/_versions/draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        stream.write(bytearray(json.dumps(parts).encode()))
-        stream.close()
-        if not self._fs.rename(draft, self._file(f"{self.path}/_versions/{name}")):
-            raise RuntimeError(f"version {name} of {self.path} was written by somebody else")
-
-    def _new_folder(self) -> str:
-        folder = f"batch={uuid.uuid4().hex[:12]}"
-        self.made.add(folder)
-        return folder
-
     # --- rows -----------------------------------------------------------------
     def _scans(self) -> list[DataFrame]:
         """The newest version as few scans: one of all batches that are whole, and one for each other folder."""
