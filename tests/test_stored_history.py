@@ -52,12 +52,22 @@ def test_later_changes_need_no_older_ones(spark, tmp_path):
     assert same_as_at_once(spark, history, FIRST + new + more)
 
 
+def test_changes_without_a_position_stay_last(spark, tmp_path):
+    """They are placed again after each batch, and the log isn't looked at."""
+    rows, history = FIRST, begin(spark, tmp_path)
+    for new in ([row("u", 6, 40, 9, 4, after=image("M"), pid=3)],                 # slips in before N
+                [row("u", 7, None, 10, 5, after=image("C")), row("u", 8, 50, 11, 6, after=image("D"))],
+                [row("u", 9, 60, 12, 7, after=image("E")), row("u", 10, 70, 13, 8, after=image("N"), pid=3)]):
+        assert history.extend(events(spark, new), events(spark, [])).redone == 0
+        rows = rows + new
+        assert same_as_at_once(spark, history, rows)
+
+
 @pytest.mark.parametrize("late", [
     row("u", 6, 15, 4, 4, after=image("late")),                      # before the last change
-    row("u", 6, 31, 3, 4, after=image("same transaction")),          # the transaction goes on
+    row("u", 6, 31, 2, 4, after=image("same transaction")),          # the last version's transaction goes on
     row("u", 6, 20, 2, 2, after=image("B")),                         # sent again
-    row("u", 6, 40, None, 4, after=image("no transaction")),
-    row("u", 6, 40, 9, 4, after=image("after none"), pid=3),         # before a change without position
+    row("u", 6, None, 1, 4, after=image("no position")),             # in the first version's transaction
 ])
 def test_late_changes_correct_the_history(spark, tmp_path, late):
     history, rows = begin(spark, tmp_path), FIRST + [late]

@@ -47,13 +47,13 @@ def changed_versions(tagged: DataFrame, segments: Segments, tracked: list[str])
 
 def validity_intervals(versions: DataFrame, segments: Segments) -> DataFrame:
     """``valid_from``, ``valid_to`` (next version's start), ``is_current`` (no end) and
-    ``is_last`` (no next version, which differs where that has no start)."""
+    ``next_lsn``, the next version's log position."""
     vf = F.when(F.col("op") == F.lit("r"), F.col("created_at")).otherwise(F.col("source_ts"))
-    df = segments.neighbors(versions.withColumn("valid_from", vf), ["valid_from"],
+    df = segments.neighbors(versions.withColumn("valid_from", vf), ["valid_from", "source_lsn"],
                             prev=False, next_=True)
     return (df.withColumn("valid_to", F.col(f"{NEXT}.valid_from"))
             .withColumn("is_current", F.col("valid_to").isNull())
-            .withColumn("is_last", F.col(NEXT).isNull())
+            .withColumn("next_lsn", F.col(f"{NEXT}.source_lsn"))
             .drop(NEXT))
 
 

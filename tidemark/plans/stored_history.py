@@ -4,13 +4,20 @@ A key's new changes usually follow all those known before. Then its last version
 new changes tell everything, and nothing older is read, however long the history is. Only
 a key with a change that comes late is computed again from the log.
 
-Each batch writes one folder with three tables:
+Changes without a log position (LSN) count as the latest of all, so later ones keep
+slipping in before them. They are kept beside the versions and placed again each time.
 
-* ``closed``: versions that ended, with the number of their batch. They are never rewritten.
-* ``last``: the last version of every key, with the greatest log position and transaction
-  id seen. It is written anew with each batch, one row a key.
+Each batch writes one folder with these tables:
+
+* ``closed``: versions followed by one with a log position, with the number of their
+  batch. They are never rewritten.
+* ``open``: every key's other versions, mostly one a key.
+* ``unplaced``: the changes without a log position.
+* ``seen``: the greatest log position of every key.
 * ``redone``: keys that were computed again. Their closed versions of earlier batches
   no longer count.
+
+``open``, ``unplaced`` and ``seen`` are written anew with each batch.
 """
 
 from __future__ import annotations
@@ -59,53 +66,73 @@ class StoredHistory(Versions):
         redone = self._table("redone", parts).groupBy(F.col(key).alias("_key")).agg(F.max("batch").alias("_since"))
         closed = self._table("closed", parts).join(
             redone, F.col(key).eqNullSafe(F.col("_key")) & (F.col("batch") < F.col("_since")), "left_anti")
-        rows = closed.drop("batch").unionByName(self._table("last", parts[-1:]).drop("seen", "seen_tx"))
+        rows = closed.drop("batch").unionByName(self._table("open", parts[-1:]))
         sk, created = DIMENSION_NAMES[self.spec.name]
         return as_dimension(rows, key, sk, self.attributes, created)
 
+    def _late(self, new: DataFrame, parts: list[dict]) -> DataFrame:
+        """Keys with a change that alters closed versions.
+
+        That is one before the greatest position seen, or one in the transaction of an earlier
+        version, since a transaction counts with its last change only. A row is locked while a
+        transaction changes it, so a change with a position can only continue the last one.
+        Others, which are few, are compared with all versions."""
+        key = self.spec.key
+        placed = F.col("source_lsn").isNotNull() & F.col("source_tx_id").isNotNull()
+        names = [F.col(key).alias("_key"), F.col("source_tx_id").alias("_tx")]
+        same = F.col(key).eqNullSafe(F.col("_key")) & F.col("source_tx_id").eqNullSafe(F.col("_tx"))
+        before = new.join(self._table("seen", parts[-1:]), F.col(key).eqNullSafe(F.col("_key"))
+                          & F.col("source_lsn").isNotNull() & (log_position() <= F.col("seen")), "left_semi")
+        late = before.select(key).unionByName(new.join(
+            self._table("open", parts[-1:]).where("source_lsn is not null").select(*names), same, "left_semi").select(key))
+        unsure = new.where(~placed)
+        if not unsure.isEmpty():
+            late = late.unionByName(unsure.join(self._table("closed", parts).select(*names), same, "left_semi").select(key))
+        return late.distinct().toDF("_late")
+
     def extend(self, new: DataFrame, log: DataFrame) -> Extended:
         """Continue the history with the ``new`` events.
 
         ``log`` holds all events, the new ones included; it is only read for keys with a late
-        change. A change is late unless it follows all earlier ones of its key, in a transaction
-        with a greater id than theirs. Without an id it counts as late, as it may belong to an
-        earlier one. A batch without events changes nothing."""
+        change. A batch without events changes nothing."""
         key, parts, folder = self.spec.key, self.parts(), self._new_folder()
         path, batch = f"{self.path}/{folder}", len(parts)
         columns = event_columns(key, self.attributes)
-        arrived = new.groupBy(F.col(key).alias("_key")).agg(
-            F.min(log_position()).alias("_first"), F.min("source_tx_id").alias("_tx"),
-            F.max(F.col("source_tx_id").isNull()).alias("_no_tx"))
         same = F.col(key).eqNullSafe(F.col("_key"))
+        seen = new.groupBy(F.col(key).alias("_key")).agg(
+            F.max(F.when(F.col("source_lsn").isNotNull(), log_position())).alias("seen"))
+        touched = seen.select("_key")
         if parts:
-            last = self._table("last", parts[-1:])
-            known = last.select(F.col(key).alias("_known"), "seen", "seen_tx", F.lit(True).alias("_old"))
-            follows = ((F.col("_first") > F.col("seen")) & ~F.col("_no_tx")
-                       & F.coalesce(F.col("_tx") > F.col("seen_tx"), F.lit(True)))
-            arrived = (arrived.join(known, F.col("_key").eqNullSafe(F.col("_known")), "left")
-                       .select("_key", F.when(F.col("_old").isNull(), "begun").when(follows, "continued")
-                               .otherwise("redone").alias("how")))
+            known = self._table("seen", parts[-1:])
+            touched = (touched.join(known.select(F.col("_key").alias("_known"), F.lit(True).alias("_old")),
+                                    F.col("_key").eqNullSafe(F.col("_known")), "left")
+                       .join(self._late(new, parts).withColumn("_again", F.lit(True)),
+                             F.col("_key").eqNullSafe(F.col("_late")), "left")
+                       .select("_key", F.when(F.col("_old").isNull(), "begun").when(F.col("_again"), "redone")
+                               .otherwise("continued").alias("how")))
+            seen = known.unionByName(seen).groupBy("_key").agg(F.max("seen").alias("seen"))
         else:
-            arrived = arrived.select("_key", F.lit("begun").alias("how"))
-        touched = self._save(arrived, f"{path}/touched")
+            touched = touched.withColumn("how", F.lit("begun"))
+        touched = self._save(touched, f"{path}/touched")
         counts = {r["how"]: r["count"] for r in touched.groupBy("how").count().collect()}      # three rows at most
         if not counts:
             return Extended()
-        late = touched.where("how = 'redone'")
-        events = new.select(*columns)
+        late, events = touched.where("how = 'redone'"), new.select(*columns)
         if counts.get("continued"):
-            events = events.unionByName(last.join(touched.where("how = 'continued'"), same, "left_semi").select(*columns))
+            state = (self._table("open", parts[-1:]).where("source_lsn is not null").select(*columns)
+                     .unionByName(self._table("unplaced", parts[-1:])))
+            events = events.unionByName(state.join(touched.where("how = 'continued'"), same, "left_semi"))
         if counts.get("redone"):
             events = (events.join(late, same, "left_anti")
                       .unionByName(log.select(*columns).join(late, same, "left_semi")))
         versions = self._save(version_rows(events, key, self.attributes, self.attributes), f"{path}/versions")
-        seen = events.groupBy(F.col(key).alias("_key")).agg(
-            F.max(log_position()).alias("seen"), F.max("source_tx_id").alias("seen_tx"))
-        ends = versions.where("is_last").join(seen, same).drop("_key")
-        if parts:
-            ends = ends.unionByName(last.join(touched, same, "left_anti"))
-        ends.write.parquet(f"{path}/last")
-        versions.where("not is_last").withColumn("batch", F.lit(batch)).write.parquet(f"{path}/closed")
+        renewed = {"open": versions.where("next_lsn is null"), "unplaced": events.where("source_lsn is null")}
+        for name, rows in renewed.items():
+            if parts:
+                rows = rows.unionByName(self._table(name, parts[-1:]).join(touched, same, "left_anti"))
+            rows.write.parquet(f"{path}/{name}")
+        seen.write.parquet(f"{path}/seen")
+        versions.where("next_lsn is not null").withColumn("batch", F.lit(batch)).write.parquet(f"{path}/closed")
         late.select(F.col("_key").alias(key), F.lit(batch).alias("batch")).write.parquet(f"{path}/redone")
         found = Extended(**counts, versions=versions.count())
         self._commit([*parts, {"folder": folder}])
